@@ -215,3 +215,165 @@ def ticket_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def kb_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return kb.kb_rejects(read_raw_table(spark, raw_dir, "kb_articles_raw"))
+
+
+# ---------------------------------------------------------------- quarantine and profiles
+
+
+def ticket_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    return rejects.ticket_rejects(read_raw_table(spark, raw_dir, "tickets_raw"))
+
+
+def user_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    t = _tables(spark, raw_dir)
+    return rejects.user_rejects(t.raw.users, t.departments)
+
+
+def asset_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    return rejects.asset_rejects(read_raw_table(spark, raw_dir, "assets_raw"))
+
+
+def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    t = _tables(spark, raw_dir)
+    return rejects.orphan_references(t.kept_lines, t.users, t.assets, t.assets_staged)
+
+
+def duplicate_ticket_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    return rejects.duplicate_ticket_conflicts(read_raw_table(spark, raw_dir, "tickets_raw"))
+
+
+def unparsed_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.operators import rejects
+
+    return rejects.unparsed_values(
+        read_raw_table(spark, raw_dir, "tickets_raw"), read_raw_table(spark, raw_dir, "assets_raw")
+    )
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def department_category_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.department_category_matrix(_tables(spark, raw_dir))
+
+
+def sla_compliance_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.sla_compliance_by_department(_tables(spark, raw_dir))
+
+
+def monthly_sla_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.monthly_sla_trend(_tables(spark, raw_dir))
+
+
+def monthly_category_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.monthly_category_trend(_tables(spark, raw_dir))
+
+
+def backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.backlog_daily(_tables(spark, raw_dir))
+
+
+def rolling_mttr_7d(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.rolling_mttr_7d(_tables(spark, raw_dir))
+
+
+def weekly_keyword_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.weekly_keyword_counts(_tables(spark, raw_dir))
+
+
+def keyword_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.keyword_cooccurrence(_tables(spark, raw_dir))
+
+
+def open_ticket_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open-ticket aging at the moment of the export (its latest line change)."""
+    from ticketlake.plans import analytics
+
+    t = _tables(spark, raw_dir)
+    return analytics.open_ticket_aging(t, analytics.export_moment(t))
+
+
+def model_failure_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.model_failure_rate(_tables(spark, raw_dir))
+
+
+def warranty_expiring_assets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.warranty_expiring_assets(_tables(spark, raw_dir))
+
+
+def asset_ticket_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.asset_ticket_history(_tables(spark, raw_dir))
+
+
+def kb_article_reach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.kb_article_reach(_tables(spark, raw_dir))
+
+
+def uncategorized_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.uncategorized_terms(_tables(spark, raw_dir))
+
+
+def hourly_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.hourly_heatmap(_tables(spark, raw_dir))
+
+
+def top_reporters_per_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.top_reporters_per_department(_tables(spark, raw_dir))
+
+
+def location_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.location_volume(_tables(spark, raw_dir))
+
+
+def resolution_hours_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.resolution_hours_quantiles(_tables(spark, raw_dir))
+
+
+def distinct_reporters_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.distinct_reporters_weekly(_tables(spark, raw_dir))
