@@ -377,3 +377,54 @@ def distinct_reporters_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     from ticketlake.plans import analytics
 
     return analytics.distinct_reporters_weekly(_tables(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- warehouse jobs
+
+# Statement run by the ad hoc SQL job when none is given: demand per department and category.
+DEFAULT_ADHOC_SQL = """
+SELECT dept_name, category_name, count(*) AS tickets, sum(sla_breached) AS breaches
+FROM ticket_full
+GROUP BY dept_name, category_name
+ORDER BY tickets DESC, dept_name, category_name
+"""
+
+
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish a new warehouse version under the shared folder; returns rows per table."""
+    from ticketlake.plans import storage, warehouse
+
+    root = storage.join(storage.shared_root(spark), "ticketlake", "warehouse")
+    return warehouse.build_warehouse(_tables(spark, raw_dir), root)
+
+
+def warehouse_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import storage, warehouse
+
+    return warehouse.quality_gate(
+        _tables(spark, raw_dir), storage.new_run_dir(spark, "quality_gate")
+    )
+
+
+def row_count_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import storage, warehouse
+
+    root = storage.new_run_dir(spark, "audited_build")
+    warehouse.build_warehouse(_tables(spark, raw_dir), root)
+    return warehouse.row_count_audit(spark, root)
+
+
+def report_export(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import storage, warehouse
+
+    out = storage.new_run_dir(spark, "reports")
+    counts = warehouse.export_reports(_tables(spark, raw_dir), out, "parquet")
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def adhoc_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import storage, warehouse
+
+    root = storage.new_run_dir(spark, "adhoc_warehouse")
+    warehouse.build_warehouse(_tables(spark, raw_dir), root)
+    return warehouse.adhoc_sql(spark, root, DEFAULT_ADHOC_SQL)

@@ -60,7 +60,12 @@ def reporter_departments(t: CleanTables) -> DataFrame:
 
 def resolution_metrics(t: CleanTables) -> DataFrame:
     """Per opening date, category and priority: tickets with hours, mean hours, breaches."""
-    k = t.kept_lines.filter(F.col("resolution_hours").isNotNull())
+    return resolution_metrics_of(t.kept_lines)
+
+
+def resolution_metrics_of(tickets: DataFrame) -> DataFrame:
+    """resolution_metrics over any frame of cleaned tickets with category_name."""
+    k = tickets.filter(F.col("resolution_hours").isNotNull())
     return k.groupBy(
         day_of("opened_at").alias("metric_date"), "category_name", "priority"
     ).agg(
