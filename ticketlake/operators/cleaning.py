@@ -30,7 +30,7 @@ from ticketlake.operators.keywords import (
     extract_keywords,
     ticket_text,
 )
-from ticketlake.operators.lookup import keep_known
+from ticketlake.operators.lookup import frequent_values, keep_known
 from ticketlake.sources.exports import ticket_export_lines
 
 # ---------------------------------------------------------------- departments
@@ -127,8 +127,10 @@ def clean_assets(assets_raw: DataFrame, users: DataFrame, as_of: _dt.date) -> Da
     a = keep_first(asset_lines(assets_raw), ["asset_id"])
     a = keep_first(a, ["asset_tag"])
     a = parse_asset_dates(a, as_of)
-    a = keep_known(a, "raw_owner", users, "user_id", ["asset_id"], out="assigned_user_id")
-    return a
+    hot = frequent_values(assets_raw, "assigned_user_id")
+    return keep_known(
+        a, "raw_owner", users, "user_id", ["asset_id"], out="assigned_user_id", hot_values=hot
+    )
 
 
 ASSET_COLUMNS = [
@@ -247,12 +249,34 @@ def kept_ticket_lines(
     )
 
 
+def hot_references(tickets_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Frequent reporter and asset-tag values, from a cheap scan of the raw export."""
+    return (
+        frequent_values(tickets_raw, "reporter_user_id"),
+        frequent_values(tickets_raw, "asset_tag"),
+    )
+
+
 def resolve_ticket_references(
-    kept: DataFrame, users: DataFrame, assets: DataFrame
+    kept: DataFrame,
+    users: DataFrame,
+    assets: DataFrame,
+    hot: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Keep reporter and asset references that exist, clear the others; drops no ticket."""
-    t = keep_known(kept, "raw_reporter", users, "user_id", ["ticket_id"], out="reporter_user_id")
-    return keep_known(t, "raw_asset_tag", assets, "asset_tag", ["ticket_id"], out="asset_tag")
+    """Keep reporter and asset references that exist, clear the others; drops no ticket.
+
+    `hot` gives the frequent reporter and tag values (see hot_references); they
+    only balance the two shuffle joins.
+    """
+    hot_reporters, hot_tags = hot or (None, None)
+    t = keep_known(
+        kept, "raw_reporter", users, "user_id", ["ticket_id"],
+        out="reporter_user_id", hot_values=hot_reporters,
+    )
+    return keep_known(
+        t, "raw_asset_tag", assets, "asset_tag", ["ticket_id"],
+        out="asset_tag", hot_values=hot_tags,
+    )
 
 
 def category_dimension(kept: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A value is hot when it holds at least this share of the fact rows; there can be
@@ -12,6 +12,24 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 
 
+def frequent_values(
+    df: DataFrame, column: Column | str, *, hot_share: float = HOT_SHARE
+) -> DataFrame:
+    """Values of `column` holding at least `hot_share` of the rows (so at most 1 / hot_share).
+
+    One aggregation with map-side combine over a single column; use the raw
+    export rather than a derived frame so that the pass stays a cheap scan.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    total = df.select(F.count(F.lit(1))).scalar()
+    return (
+        df.groupBy(F.coalesce(c, F.lit("")).alias("_hot_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= F.lit(hot_share) * total)
+        .select("_hot_value")
+    )
+
+
 def lookup(
     fact: DataFrame,
     column: str,
@@ -21,6 +39,7 @@ def lookup(
     *,
     out: str | None = None,
     take: Sequence[str] = (),
+    hot_values: DataFrame | None = None,
     hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """Left-join `dim` on fact[column] == dim[key_column], keeping every fact row.
@@ -30,12 +49,14 @@ def lookup(
 
     Exported references are heavily skewed (one monitoring account, blank asset
     tags), so a plain shuffle join would send a third of the rows to one task.
-    Hot values (each at least `hot_share` of the fact rows, hence at most
-    1 / hot_share of them) are resolved once against `dim` and broadcast; their
-    rows then take a spread join key derived from `spread_by` that matches
-    nothing, so they scatter evenly over the shuffle. All other rows take the
-    ordinary shuffle join, which adaptive execution may still turn into a
-    broadcast when the dimension proves small at run time.
+    Hot values (from `hot_values`, a one-column frame `_hot_value` from
+    frequent_values, by default computed over `fact`; at most 1 / hot_share of
+    them) are resolved once against `dim` and broadcast; their rows then take a
+    spread join key derived from `spread_by` that matches nothing, so they
+    scatter evenly over the shuffle. All other rows take the ordinary shuffle
+    join, which adaptive execution may still turn into a broadcast when the
+    dimension proves small at run time. The hot set only balances the work:
+    any value, hot or not, is resolved exactly.
     """
     out = out or column
     take = list(take)
@@ -44,12 +65,10 @@ def lookup(
         F.lit(False).alias("_key_hot"),
         *[F.col(c).alias(f"_d_{c}") for c in take],
     )
-    total = fact.select(F.count(F.lit(1))).scalar()
+    if hot_values is None:
+        hot_values = frequent_values(fact, column, hot_share=hot_share)
     hot = (
-        fact.groupBy(F.col(column).alias("_hot_value"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= F.lit(hot_share) * total)
-        .join(d, F.col("_hot_value") == F.col("_key"), "left")
+        hot_values.join(d, F.col("_hot_value") == F.col("_key"), "left")
         .select(
             "_hot_value",
             F.col("_key").isNotNull().alias("_hot_known"),
@@ -88,9 +107,7 @@ def keep_known(
     spread_by: Sequence[str],
     *,
     out: str | None = None,
-    hot_share: float = HOT_SHARE,
+    hot_values: DataFrame | None = None,
 ) -> DataFrame:
     """Set `out` to `column` where it is a key of `keys`, else to null; keep every row."""
-    return lookup(
-        fact, column, keys, key_column, spread_by, out=out, hot_share=hot_share
-    )
+    return lookup(fact, column, keys, key_column, spread_by, out=out, hot_values=hot_values)

@@ -76,6 +76,11 @@ class CleanTables:
         """Kept, measured and tagged ticket lines, references not yet checked."""
         return cleaning.kept_ticket_lines(self.raw.tickets, self.policy, self.dictionary)
 
+    @cached_property
+    def hot_references(self) -> tuple[DataFrame, DataFrame]:
+        """Frequent raw reporter and asset-tag values (at most 1 / HOT_SHARE each)."""
+        return cleaning.hot_references(self.raw.tickets)
+
     @cached_property
     def categories(self) -> DataFrame:
         return cleaning.category_dimension(self.kept_lines)
@@ -83,7 +88,9 @@ class CleanTables:
     @cached_property
     def tickets_resolved(self) -> DataFrame:
         """Kept lines with reporter and asset references checked and the category id."""
-        t = cleaning.resolve_ticket_references(self.kept_lines, self.users, self.assets)
+        t = cleaning.resolve_ticket_references(
+            self.kept_lines, self.users, self.assets, self.hot_references
+        )
         return cleaning.attach_category_id(
             t, self.categories, self.dictionary.category_count_bound()
         )
