@@ -428,3 +428,31 @@ def adhoc_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = storage.new_run_dir(spark, "adhoc_warehouse")
     warehouse.build_warehouse(_tables(spark, raw_dir), root)
     return warehouse.adhoc_sql(spark, root, DEFAULT_ADHOC_SQL)
+
+
+# ---------------------------------------------------------------- patterns
+
+
+def incident_bursts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import patterns
+
+    return patterns.incident_bursts(_tables(spark, raw_dir))
+
+
+def near_duplicate_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import patterns
+
+    return patterns.near_duplicate_tickets(_tables(spark, raw_dir))
+
+
+def user_identity_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import patterns, storage
+
+    storage.shared_root(spark)
+    return patterns.user_identity_groups(read_raw_table(spark, raw_dir, "users_raw"))
+
+
+def ticket_volume_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import patterns
+
+    return patterns.ticket_volume_forecast(_tables(spark, raw_dir))
