@@ -19,6 +19,19 @@ MAX_DICTIONARY_ENTRIES = 5000
 
 _SINGLE_WORD = re.compile(r"^[\w]+$", re.UNICODE)
 
+# Default tagging dictionary: category, then its keywords, in precedence order
+# (earlier categories and keywords win).
+DEFAULT_DICTIONARY = (
+    ("Network", ("vpn", "wifi", "internet")),
+    ("Email", ("outlook", "email", "exchange")),
+    ("Access", ("password", "mfa", "account", "locked")),
+    ("Collaboration", ("teams", "zoom", "sharepoint", "onedrive")),
+    ("Hardware", ("printer", "scanner", "monitor", "keyboard", "mouse", "battery", "laptop")),
+    ("Endpoint", ("intune", "sccm", "compliance", "patch", "update")),
+    ("Security", ("bitlocker", "antivirus", "phishing", "malware")),
+    ("Application", ("sap", "servicenow", "crm", "erp")),
+)
+
 
 @dataclass(frozen=True)
 class KeywordDictionary:
@@ -52,6 +65,15 @@ class KeywordDictionary:
                 entries.append((kw, r["category"]))
         return cls(tuple(entries))
 
+    @classmethod
+    def default(cls) -> "KeywordDictionary":
+        return cls(tuple((kw, cat) for cat, kws in DEFAULT_DICTIONARY for kw in kws))
+
+    def as_table(self, spark) -> DataFrame:
+        """The dictionary as a keyword_map table (keyword, category, precedence)."""
+        rows = [(k, c, i + 1) for i, (k, c) in enumerate(self.entries)]
+        return spark.createDataFrame(rows, "keyword string, category string, precedence int")
+
     @property
     def keywords(self) -> list[str]:
         return [k for k, _ in self.entries]

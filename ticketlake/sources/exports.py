@@ -110,7 +110,10 @@ def ticket_export_lines(tickets_raw: DataFrame) -> DataFrame:
     """Ticket export lines with every text value kept byte for byte and null read as ''."""
     cols = [F.col("src_line")]
     cols += [F.coalesce(F.col(c), F.lit("")).alias(c) for c in TICKET_TEXT_COLUMNS]
-    cols += [F.col("updated_at")]
+    if "updated_at" in tickets_raw.columns:
+        cols += [F.col("updated_at")]
+    else:
+        cols += [F.lit(None).cast("timestamp_ntz").alias("updated_at")]
     return tickets_raw.select(*cols)
 
 
@@ -148,6 +151,7 @@ def read_csv_export(
         .option("inferSchema", False)
         .csv(path)
     )
+    columns = [c for c in columns if c != "updated_at"]
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"CSV export {path} lacks columns {missing}")
@@ -201,6 +205,44 @@ class RawExports:
             keyword_map=read_raw_table(spark, raw_dir, "keyword_map"),
         )
 
+    @classmethod
+    def from_export_files(
+        cls,
+        spark: SparkSession,
+        export_dir: str,
+        keyword_map: DataFrame | None = None,
+        *,
+        multiline: bool = True,
+    ) -> "RawExports":
+        """Read departments.csv, users.csv, assets.csv, tickets.csv and kb_articles.json.
+
+        The dictionary comes from `keyword_map` (keyword, category, precedence),
+        else from keyword_map.csv in the folder, else the default dictionary.
+        """
+        def csv(name: str) -> DataFrame:
+            cols = [f.name for f in RAW_SCHEMAS[f"{name}_raw"].fields if f.name != "src_line"]
+            return read_csv_export(
+                spark, os.path.join(export_dir, f"{name}.csv"), cols, multiline=multiline
+            )
+
+        if keyword_map is None:
+            path = os.path.join(export_dir, "keyword_map.csv")
+            if os.path.exists(path):
+                keyword_map = read_csv_export(spark, path, ["keyword", "category", "precedence"])
+                keyword_map = keyword_map.withColumn("precedence", F.col("precedence").cast("int"))
+            else:
+                from ticketlake.operators.keywords import KeywordDictionary
+
+                keyword_map = KeywordDictionary.default().as_table(spark)
+        return cls(
+            departments=csv("departments"),
+            users=csv("users"),
+            assets=csv("assets"),
+            tickets=csv("tickets"),
+            kb_articles=read_kb_json(spark, os.path.join(export_dir, "kb_articles.json")),
+            keyword_map=keyword_map,
+        )
+
     def with_tickets(self, tickets: DataFrame) -> "RawExports":
         return RawExports(
             self.departments,
