@@ -26,3 +26,53 @@ def test_forecast_covers_every_category_and_horizon_day(spark, sf001):
     rows = f.collect()
     assert len(rows) == cats * 28
     assert all(r.forecast_tickets >= 0 and r.history_days == 8 for r in rows)
+
+
+def _union_find_groups(rows):
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for src, uid, email in rows:
+        keys = []
+        if uid:
+            keys.append(("id", uid))
+        e = (email or "").strip().lower()
+        if e:
+            keys.append(("email", e))
+        for k in keys:
+            if k in by_key:
+                a, b = find(src), find(by_key[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                by_key[k] = src
+    return {src: find(src) for src, _, _ in rows}
+
+
+def test_identity_groups_follow_long_chains(spark):
+    from ticketlake.plans.patterns import user_identity_groups
+
+    # Made-up user lines: a 40-line chain alternating shared ids and shared e-mails,
+    # plus blanks, an upper-case padded e-mail and a line with nothing to link by.
+    rows = []
+    for i in range(40):
+        uid = f"U{i // 2}"
+        email = f"p{(i + 1) // 2}@example.test"
+        rows.append((1000 - i, uid, email if i % 3 else f"  {email.upper()} "))
+    rows += [(1, "", ""), (2, None, None), (3, "solo", "solo@example.test")]
+    df = spark.createDataFrame(
+        [(s, u, "x", e, "D1") for s, u, e in rows],
+        "src_line bigint, user_id string, full_name string, email string, dept_id string",
+    )
+    got = {r.src_line: (r.group_id, r.group_size) for r in user_identity_groups(df).collect()}
+    expected = _union_find_groups(rows)
+    sizes = {}
+    for g in expected.values():
+        sizes[g] = sizes.get(g, 0) + 1
+    assert got == {s: (g, sizes[g]) for s, g in expected.items()}
+    assert got[1000][1] == 40

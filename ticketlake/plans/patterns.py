@@ -192,13 +192,14 @@ def near_duplicate_tickets(
 # ---------------------------------------------------------------- identity groups
 
 
-def user_identity_groups(users_raw: DataFrame, max_rounds: int = 50) -> DataFrame:
+def user_identity_groups(users_raw: DataFrame) -> DataFrame:
     """Connected components of user export lines linked by equal ids or equal emails.
 
     Min-label propagation over the line-key graph: each round every key takes
     the smallest label of its lines and every line the smallest label of its
     keys. Labels are checkpointed each round (cutting lineage, so a lost
-    executor never replays earlier rounds); the loop stops when no label changes.
+    executor never replays earlier rounds); the loop runs until no label
+    changes, which takes about as many rounds as the longest id/email chain.
     """
     from ticketlake.functions import ustrip
 
@@ -216,7 +217,7 @@ def user_identity_groups(users_raw: DataFrame, max_rounds: int = 50) -> DataFram
     edges = edges.checkpoint()
     hot_keys = frequent_values(edges, "key")
     labels = lines.select("src_line", F.col("src_line").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = (
             edges.join(labels, "src_line")
             .groupBy("key")
