@@ -33,6 +33,7 @@ CASES = [
     (catalog.top_reporters_per_department, A.TOP_REPORTERS_PER_DEPARTMENT_SQL, False),
     (catalog.location_volume, A.LOCATION_VOLUME_SQL, False),
     (catalog.distinct_reporters_weekly, A.DISTINCT_REPORTERS_WEEKLY_SQL, False),
+    (catalog.kb_coverage_monthly, A.KB_COVERAGE_MONTHLY_SQL, False),
 ]
 
 

@@ -63,3 +63,20 @@ def test_quantiles_are_group_values_within_the_rank_error(spark, sf001):
                 # ties: some position holding this value is within the allowance
                 any(abs(i + 1 - target) <= max(1, 0.01 * n) for i, x in enumerate(vals) if x == value)
             )
+
+
+def test_results_do_not_depend_on_input_split_or_order(spark, sf001):
+    from ticketlake.config import DEFAULT_POLICY
+    from ticketlake.plans.tables import CleanTables
+    from ticketlake.sources.exports import RawExports
+
+    raw = RawExports.from_dir(spark, sf001)
+    shuffled = RawExports(*[
+        df.repartition(7, F.xxhash64(*df.columns)).sortWithinPartitions(F.col(df.columns[-1]).desc())
+        for df in (raw.departments, raw.users, raw.assets, raw.tickets, raw.kb_articles)
+    ], raw.keyword_map)
+    a = CleanTables(raw, DEFAULT_POLICY)
+    b = CleanTables(shuffled, DEFAULT_POLICY)
+    for name in ("departments", "users", "assets", "tickets", "ticket_keywords", "resolution_metrics"):
+        x, y = getattr(a, name), getattr(b, name)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name

@@ -373,6 +373,12 @@ def resolution_hours_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.resolution_hours_quantiles(_tables(spark, raw_dir))
 
 
+def kb_coverage_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from ticketlake.plans import analytics
+
+    return analytics.kb_coverage_monthly(_tables(spark, raw_dir))
+
+
 def distinct_reporters_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     from ticketlake.plans import analytics
 

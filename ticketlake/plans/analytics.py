@@ -443,3 +443,34 @@ def distinct_reporters_weekly(t: CleanTables) -> DataFrame:
     return tickets.join(reporters, "year_week", "left").select(
         "year_week", "tickets", F.coalesce("reporters", F.lit(0)).cast("long").alias("reporters")
     )
+
+
+def kb_coverage_monthly(t: CleanTables) -> DataFrame:
+    """Per opening month: tagged tickets, how many have an article for every keyword, and the share.
+
+    A ticket is covered when each of its keywords has at least one article
+    (kb_keywords). Ticket keywords come from the dictionary, so only covered
+    dictionary keywords matter: that set is bounded by the (size-checked)
+    dictionary, is collected into one array and tested inside each ticket's
+    keyword array, with no join over tickets.
+    """
+    covered = (
+        t.kb_keywords.select("keyword")
+        .filter(F.col("keyword").isin(t.dictionary.keywords))
+        .distinct()
+    )
+    covered_set = covered.agg(F.collect_set("keyword").alias("k")).select(
+        F.coalesce(F.col("k"), F.array().cast("array<string>")).alias("k")
+    ).scalar()
+    tagged = t.kept_lines.filter(F.size("keywords") > 0).select(
+        month_label("opened_at").alias("month"),
+        (F.size(F.array_except("keywords", covered_set)) == 0).alias("_covered"),
+    )
+    return (
+        tagged.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("tagged_tickets"),
+            F.count_if("_covered").alias("covered_tickets"),
+        )
+        .withColumn("covered_share", F.col("covered_tickets") / F.col("tagged_tickets"))
+    )

@@ -240,3 +240,16 @@ SELECT priority,
        count(*) AS ticket_count, min(opened_at) AS oldest_opened_at
 FROM o GROUP BY ALL
 """
+
+KB_COVERAGE_MONTHLY_SQL = clean_ctes() + f""",
+kbk AS (
+  SELECT DISTINCT lower(regexp_replace(coalesce(tag, ''), '^{_WS}+|{_WS}+$', '', 'g')) AS keyword
+  FROM (SELECT unnest(keywords) AS tag FROM kb_articles_raw)),
+per AS (
+  SELECT k.ticket_id, strftime(t.opened_at, '%Y-%m') AS month,
+         bool_and(k.keyword IN (SELECT keyword FROM kbk)) AS covered
+  FROM tkw k JOIN tk t USING (ticket_id) GROUP BY ALL)
+SELECT month, count(*) AS tagged_tickets, count(*) FILTER (WHERE covered) AS covered_tickets,
+       count(*) FILTER (WHERE covered) / count(*) AS covered_share
+FROM per GROUP BY month
+"""

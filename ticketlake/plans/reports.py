@@ -135,13 +135,13 @@ def category_volume(t: CleanTables) -> DataFrame:
     )
 
 
-def kb_gaps(t: CleanTables) -> DataFrame:
-    """Every ticket keyword with its hits and the articles that cover it."""
+def kb_gaps(t: CleanTables, limit: int | None = None) -> DataFrame:
+    """Every ticket keyword with its hits and the articles that cover it (optionally the top `limit`)."""
     hits = t.ticket_keywords.groupBy("keyword").agg(F.count(F.lit(1)).alias("hits"))
     cover = t.kb_keywords.groupBy("keyword").agg(
         F.array_join(F.array_sort(F.collect_set("kb_id")), ", ").alias("matching_kb_ids")
     )
-    return (
+    out = (
         hits.join(cover, "keyword", "left")
         .select(
             "keyword",
@@ -153,6 +153,7 @@ def kb_gaps(t: CleanTables) -> DataFrame:
         )
         .orderBy(F.col("hits").desc(), "keyword")
     )
+    return out if limit is None else out.limit(limit)
 
 
 def ticket_count_per_tag(t: CleanTables) -> DataFrame:
