@@ -136,7 +136,19 @@ def near_duplicate_tickets(
     )
     exploded = base.select(
         "ticket_id", "reporter_user_id", "_ts", "_words", F.explode("_words").alias("_word")
-    ).join(freq, "_word")
+    )
+    # common words (a large share of all occurrences) are looked up through a
+    # broadcast of the hot set, so no task receives every ticket using them
+    exploded = lookup(
+        exploded,
+        "_word",
+        freq,
+        "_word",
+        ["ticket_id", "_word"],
+        out="_known_word",
+        take=["_df"],
+        hot_values=frequent_values(exploded, "_word"),
+    ).drop("_known_word")
     rank = Window.partitionBy("ticket_id").orderBy("_df", "_word")
     n = F.size("_words")
     prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
