@@ -109,3 +109,25 @@ def test_counts_add_up_to_the_total(t):
     for df in (reports.category_volume(t), reports.daily_volume(t), reports.priority_breakdown(t)):
         assert sum(r.ticket_count for r in df.collect()) == total
     assert sum(r.ticket_count for r in analytics.monthly_category_trend(t).collect()) == total
+
+
+def test_files_to_published_warehouse(spark):
+    import tempfile
+
+    from ticketlake.plans import warehouse
+
+    root = tempfile.mkdtemp(prefix="ticketlake-golden-")
+    counts = dict(
+        warehouse.run_pipeline(spark, GOLDEN, root, Policy(as_of=dt.date(2026, 6, 1))).collect()
+    )
+    assert counts == {
+        "departments": 3, "users": 2, "assets": 4, "ticket_categories": 3, "tickets": 5,
+        "ticket_keywords": 6, "kb_articles": 3, "kb_keywords": 4, "resolution_metrics": 4,
+    }
+    full = warehouse.adhoc_sql(
+        spark, root, "SELECT ticket_id, dept_name, asset_model FROM ticket_full ORDER BY ticket_id"
+    )
+    assert [tuple(r) for r in full.collect()] == [
+        ("I1", "Finance", "M1"), ("I2", "Finance", "M1"), ("I3", "Legal", None),
+        ("I4", None, "M2"), ("I5", "Legal", None),
+    ]
