@@ -230,11 +230,17 @@ def repeat_offenders(t: CleanTables, min_tickets: int = 8, limit: int = 20) -> D
 
 def kpi_summary(t: CleanTables) -> DataFrame:
     """One row of headline figures; zeros for empty input."""
-    assets = t.assets
-    asset_count = assets.select(F.count(F.lit(1))).scalar()
-    non_compliant = assets.select(
-        F.count_if(F.col("compliance_status") == F.lit(t.policy.non_compliant_status))
+    # one pass over the assets, as a single struct-valued scalar subquery
+    asset_figures = t.assets.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("compliance_status") == F.lit(t.policy.non_compliant_status)).alias(
+                "non_compliant"
+            ),
+        )
     ).scalar()
+    asset_count = asset_figures.getField("n")
+    non_compliant = asset_figures.getField("non_compliant")
     k = t.kept_lines.agg(
         F.count(F.lit(1)).alias("total_tickets"),
         F.coalesce(F.sum("sla_breached"), F.lit(0)).cast("long").alias("sla_breaches"),
