@@ -15,7 +15,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.functions import arrow_udf
 
 SLICE_BYTES = 4 << 20
 #: Words beyond this many bytes are hashed one at a time.
@@ -32,10 +33,15 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _S = np.uint64(32)
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """mapInArrow, with workers that find this library where the driver has it."""
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers find this library where the driver has it."""
     here = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", here)
+    spark.sparkContext.environment.setdefault("PYTHONPATH", here)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """mapInArrow, with workers that find this library."""
+    share_library(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -158,3 +164,18 @@ def per_document(values: np.ndarray, words: Words) -> np.ndarray:
     """Sums of one value per word, by document."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[words.first[1:]] - total[words.first[:-1]]
+
+
+def text_udf(function: Callable[[Texts], np.ndarray], kind: pa.DataType, returns: str) -> Callable[..., Column]:
+    """A column function of one text column that gives one value per text."""
+
+    @arrow_udf(returns)
+    def of_text(column: pa.Array) -> pa.Array:
+        rows = pa.record_batch([column], ["text"])
+        return pa.concat_arrays([pa.array([], kind), *(pa.array(function(texts_of(b["text"])), kind) for b in sliced([rows]))])
+
+    def apply(column: Column) -> Column:
+        share_library(SparkSession.active())
+        return of_text(column)
+
+    return apply
