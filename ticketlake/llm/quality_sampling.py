@@ -1,8 +1,9 @@
 """Quality classifier by importance resampling.
 
-Two generative models of hashed n-grams, one of texts labelled good and one of all
-raw text, give each document a log importance weight: how much likelier its n-grams
-are in good text. Gumbel noise is added to the weights and the k largest kept, which
+Two generative models of hashed n-grams, one of texts labelled good and one of raw
+text, give each document a log importance weight: how much likelier its n-grams are in
+good text. Raw text is represented by the labelled documents, good and bad, because
+groups of copies that nobody labelled would otherwise make their words look bad. Gumbel noise is added to the weights and the k largest kept, which
 samples k documents without replacement in proportion to their weights.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,35 +25,38 @@ BUCKETS = 1 << 18
 #: Most labelled documents whose text trains the target model, chosen by a hash of their id.
 LABEL_SAMPLE = 100_000
 #: Expected occurrences added to both models, so that rare n-grams say little.
-PRIOR = 10.0
-#: Log ratios above this one count as no difference between the models.
-TELLING = -1.2
+PRIOR = 3.0
+#: Standard deviations by which a count in good text may fall short by chance.
+CHANCE = 3.0
+
+#: Power of the importance weights: the higher, the less is left to the noise.
+SHARPNESS = 4.0
 
 LETTER = np.zeros(256, bool)
 LETTER[48:58] = LETTER[65:91] = LETTER[97:123] = LETTER[128:] = True
 
 
 def ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams in some texts, and the document of each.
+    """Buckets of the n-grams in some texts, and the document of each; once per document.
 
-    They are words without regard to ASCII case, runs of signs, and, as one n-gram for
-    all words, a word that follows itself.
+    They are words without regard to ASCII case, runs of signs, and one more that says
+    how much of a text of this length is repetition.
     """
     low = Texts(LOWER[texts.data], texts.bounds)
     letter = LETTER[low.data]
     words, signs = find_words(low, letter), find_words(low, WORD_BYTE[low.data] & ~letter)
     word_hash, sign_hash = (hash_ranges(low.data, x.start, x.end) for x in (words, signs))
-    doc = words.doc
-    again = doc[1:][(word_hash[1:] == word_hash[:-1]) & (doc[1:] == doc[:-1])]
-    hashed = (np.concatenate([word_hash, sign_hash]) >> np.uint64(20)) % np.uint64(BUCKETS - 1)
-    return (
-        np.concatenate([hashed.astype(np.int64), np.full(len(again), BUCKETS - 1)]),
-        np.concatenate([doc, signs.doc, again]),
-    )
+    doc = np.concatenate([words.doc, signs.doc])
+    hashed = (np.concatenate([word_hash, sign_hash]) >> np.uint64(20)) % np.uint64(BUCKETS - 1024)
+    found = pd.unique(doc * BUCKETS + hashed.astype(np.int64))
+    size, distinct = (np.bincount(d, minlength=len(texts)) for d in (doc, found // BUCKETS))
+    some = np.flatnonzero(size)
+    variety = BUCKETS - 1024 + 32 * (10 * distinct[some] // size[some]) + np.log2(size[some]).astype(np.int64)
+    return np.concatenate([found % BUCKETS, variety]), np.concatenate([found // BUCKETS, some])
 
 
-def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, float]:
-    """Ids of documents labelled good, and their share of the labelled ones.
+def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of labelled documents in order, and whether each is good.
 
     Good is quality 1 and not toxic, in every label of the document. At most LABEL_SAMPLE
     documents are used; labels with a null are left out.
@@ -60,37 +65,44 @@ def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, float]:
         ((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good")
     )
     sample = judged.orderBy(F.xxhash64("id"), "id").limit(LABEL_SAMPLE).collect()
-    good = np.array(sorted(r["id"] for r in sample if r["good"]), np.int64)
-    return good, len(good) / len(sample) if sample else 1.0
+    sample.sort()
+    return np.array([r["id"] for r in sample], np.int64), np.array([r["good"] for r in sample], bool)
 
 
-def log_ratios(docs: DataFrame, good: np.ndarray, id_column: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Log of target over raw probability, per bucket. All documents count for the raw model."""
+def log_ratios(docs: DataFrame, ids: np.ndarray, good: np.ndarray, id_column: str = "doc_id", text: str = "text") -> np.ndarray:
+    """Log of target over raw probability, per bucket, from the documents with the given ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in sliced(batches):
+            own = batch["id"].to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+            batch, at = batch.filter(pa.array(ids[at] == own)), at[ids[at] == own]
             found, doc = ngrams(texts_of(batch["text"]))
-            is_good = np.isin(batch["id"].fill_null(-1).to_numpy(zero_copy_only=False), good)
+            is_good = good[at]
             raw += np.bincount(found, minlength=BUCKETS)
             target += np.bincount(found[is_good[doc]], minlength=BUCKETS)
         some = np.flatnonzero(raw)
         yield pa.record_batch([pa.array(some), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"])
 
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    if not good.any():
+        return np.zeros(BUCKETS)
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset=["id"])
     counts = map_batches(source, count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
     table = np.array(counts.collect(), np.int64).reshape(-1, 3)  # at most one row per bucket
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[table[:, 0]], target[table[:, 0]] = table[:, 1], table[:, 2]
     if not target.sum():
         return np.zeros(BUCKETS)
-    ratio = np.log((target + PRIOR) / (raw * (target.sum() / raw.sum()) + PRIOR))
-    return np.where(ratio < TELLING, ratio, 0.0)
+    # Chance may explain a shortfall in good text, and bad text makes all else look better there:
+    # only what is surely rarer in good text speaks, against a document.
+    likely = target + CHANCE * np.sqrt(target + 1) + PRIOR
+    return np.minimum(np.log(likely / (raw * (target.sum() / raw.sum()) + PRIOR)), 0.0)
 
 
 def log_weight(ratios: np.ndarray, text: Column) -> Column:
     """The log importance weight of each text; 0 for a null or empty one."""
-    ratios = ratios.astype(np.float32)
+    ratios = (SHARPNESS * ratios).astype(np.float32)
 
     def weigh(texts: Texts) -> np.ndarray:
         found, doc = ngrams(texts)
@@ -120,9 +132,10 @@ def resample(
     rows with a null id are scored like others; equal rows share their fate. Other columns
     are ignored.
     """
-    good, labelled_share = label_sample(labels, id_column)
-    share = labelled_share if share is None else share
-    ratios = log_ratios(docs, good, id_column, text)
+    ids, good = label_sample(labels, id_column)
+    if share is None:
+        share = float(good.mean()) if len(good) else 1.0
+    ratios = log_ratios(docs, ids, good, id_column, text)
     weight, noise = log_weight(ratios, F.col(text)), gumbel(seed, F.col(id_column))
     scored = docs.select(F.col(id_column), weight.alias("log_weight"), noise.alias("noise"))
     key = F.col("log_weight") + F.col("noise")
