@@ -2,11 +2,16 @@
 
 A line and a template are compared by the Dice coefficient of their sets of word pairs:
 twice the pairs in common over the sum of both sizes. Sets whose sizes differ too much
-cannot reach the threshold, so most lines are settled by counting their words.
+cannot reach the threshold, and a line that does shares so many pairs with its template
+that it has one of any few that are picked; texts without those are settled by a search.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +64,14 @@ def find_licenses(
     least, most = min(sizes) * threshold / (2 - threshold), max(sizes) * (2 - threshold) / threshold
     known = F.array(*(F.struct(F.lit(t["license"]).alias("license"), F.array(*map(F.lit, t["pairs"])).alias("pairs")) for t in templates))
 
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(plain_text(F.col(text)), "\n")).alias("line_number", "line"))
+    telling = set()
+    for t in templates:
+        spare = len(t["pairs"]) - math.ceil(len(t["pairs"]) * threshold / (2 - threshold) - 1e-9)
+        telling |= set(sorted(t["pairs"], key=lambda pair: (-len(pair), pair))[: spare + 1])
+    may_match = lambda c: reduce(or_, (F.contains(c, F.lit(pair)) for pair in sorted(telling)))
+
+    texts = docs.select(F.col(id_column).alias("id"), plain_text(F.col(text)).alias("text")).where(may_match(F.col("text")))
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_number", "line")).where(may_match(F.col("line")))
     n_words = F.length(F.trim("line")) - F.length(F.replace(F.trim("line"), F.lit(" "))) + 1
     # A line with repeated pairs has fewer of them than words, so only the lower bound holds here.
     some = lines.where(n_words > least).withColumn("pairs", word_pairs(F.col("line")))
