@@ -70,7 +70,9 @@ def find_licenses(
         telling |= set(sorted(t["pairs"], key=lambda pair: (-len(pair), pair))[: spare + 1])
     may_match = lambda c: reduce(or_, (F.contains(c, F.lit(pair)) for pair in sorted(telling)))
 
-    texts = docs.select(F.col(id_column).alias("id"), plain_text(F.col(text)).alias("text")).where(may_match(F.col("text")))
+    # The search comes before the texts are rewritten, in one pass over each.
+    anywhere = "|".join(pair.replace(" ", r"[^\p{L}\p{N}\n]+") for pair in sorted(telling))
+    texts = docs.where(F.lower(F.col(text)).rlike(anywhere)).select(F.col(id_column).alias("id"), plain_text(F.col(text)).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_number", "line")).where(may_match(F.col("line")))
     n_words = F.length(F.trim("line")) - F.length(F.replace(F.trim("line"), F.lit(" "))) + 1
     # A line with repeated pairs has fewer of them than words, so only the lower bound holds here.

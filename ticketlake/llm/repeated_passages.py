@@ -9,8 +9,10 @@ stands before it among those neighbours. Only that part of the suffix order is b
    strings have equal anchors, and strings that follow each other mostly share one. Such
    a run is one row, ordered by anchor, then content, then position. A run whose content
    has a smaller position before it is a copy, with all its strings.
-2. Runs that share an anchor but not their content meet at the border of a passage. Only
-   their strings are put in order one by one.
+2. Runs that share an anchor but not their content meet at the border of a passage. They
+   are split into runs of at most PART strings, whose anchor is what the strings share, and
+   put in order like the first ones.
+3. Where those still differ, the strings are put in order one by one.
 
 Rows hold hashes and positions, never text. The texts are dealt out by document once, to
 take up what was found.
@@ -19,6 +21,7 @@ take up what was found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ticketlake.llm.words import Texts, map_batches, mix, share_library, sliced, texts_of
+from ticketlake.plans import storage
 
 LENGTH = 100
 #: Strings have this many short windows, of LENGTH - WINDOWS + 1 bytes. A power of two.
 WINDOWS = 64
+PART = 8
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -61,8 +66,8 @@ class Substrings:
         return mix((self.sums[start + size] - self.sums[start]) * self.shift[start] + np.uint64(1) * np.asarray(size, np.uint64))
 
 
-def runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, first string, number of strings, anchor and content of each run."""
+def runs_of(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Document, first string, number of strings, anchor, its distance from the first string, and content of each run."""
     size = LENGTH - WINDOWS + 1
     whole = np.zeros(len(texts.data) + 1, np.int8)  # strings that stay inside their document
     long = np.diff(texts.bounds) >= LENGTH
@@ -71,7 +76,7 @@ def runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     whole = np.cumsum(whole[: len(texts.data) - LENGTH + 1], dtype=np.int8).astype(bool)
     if not long.any():
         none = np.zeros(0, np.int64)
-        return none, none, none, none.astype(np.int32), none
+        return none, none, none, none.astype(np.int32), none, none
     substrings = Substrings(texts.data)
     hashes = substrings.every(size)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -83,52 +88,76 @@ def runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     first = np.flatnonzero(whole & (change | ~np.append(False, whole[:-1])))
     last = np.flatnonzero(whole & np.append(change[1:] | ~whole[1:], True))
     many = last - first + 1
-    anchor = (hashes[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)] >> np.uint64(8)).astype(np.uint32).view(np.int32)
+    at = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = (hashes[at] >> np.uint64(8)).astype(np.uint32).view(np.int32)
     doc = np.searchsorted(texts.bounds, first, "right") - 1
-    return doc, first - texts.bounds[doc], many, anchor, substrings.at(first, many + LENGTH - 1).view(np.int64)
+    return doc, first - texts.bounds[doc], many, anchor, at - first, substrings.at(first, many + LENGTH - 1).view(np.int64)
 
 
-def copied_strings(docs: DataFrame) -> DataFrame:
-    """Strings that start earlier too, as stretches (start, many) of the rows (id, digest) of docs."""
+def copied_strings(docs: DataFrame, text: str) -> DataFrame:
+    """Strings that start earlier too, as stretches (start, many) of the rows (_id, _digest) of docs."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            doc, start, many, anchor, content = runs_of(texts_of(batch["text"]))
+            doc, start, many, anchor, ahead, content = runs_of(texts_of(batch["text"]))
             doc = pa.array(doc)
             yield pa.record_batch(
-                [pa.array(anchor), pa.array(content), batch["id"].take(doc), batch["digest"].take(doc), pa.array(start, pa.int32()), pa.array(many, pa.int32())],
-                ["anchor", "content", "id", "digest", "start", "many"],
+                [pa.array(anchor), pa.array(content), batch["id"].take(doc), batch["digest"].take(doc), pa.array(start, pa.int32()), pa.array(many, pa.int32()), pa.array(ahead, pa.int32())],
+                ["anchor", "content", "id", "digest", "start", "many", "ahead"],
             )
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            texts = texts_of(batch["text"])
+    def parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+        """The strings of each run in parts of size, counted from the anchor so that copies are split alike."""
+        for batch in sliced(batches, text):
+            texts = texts_of(batch[text])
             substrings = Substrings(texts.data)
-            run = batch["runs"].flatten()
-            start, many = (run.field(i).to_numpy() for i in range(2))
-            doc = np.repeat(np.arange(len(texts)), batch["runs"].value_lengths().to_numpy())
-            each = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(start, many)
-            doc = np.repeat(doc, many)
-            content = substrings.at(texts.bounds[doc] + each, LENGTH).view(np.int64)
-            doc = pa.array(doc)
+            run = batch["_runs"].flatten()
+            start, many, ahead = (run.field(i).to_numpy().astype(np.int64) for i in range(3))
+            doc = np.repeat(np.arange(len(texts)), batch["_runs"].value_lengths().to_numpy())
+            low, high = -ahead // size, (many - ahead - 1) // size
+            n = high - low + 1
+            which = np.repeat(np.arange(len(run)), n)
+            aligned = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[which]) * size + (start + ahead)[which]
+            first = np.maximum(aligned, start[which])
+            length = np.minimum(aligned + size, (start + many)[which]) - first
+            offset, doc = texts.bounds[doc[which]], pa.array(doc[which])
+            shared = substrings.at(offset + aligned + size - 1, LENGTH - size + 1)
             yield pa.record_batch(
-                [pa.array(content), batch["id"].take(doc), batch["digest"].take(doc), pa.array(each, pa.int32())], ["content", "id", "digest", "start"]
+                [
+                    pa.array((shared >> np.uint64(8)).astype(np.uint32).view(np.int32)),
+                    pa.array(substrings.at(offset + first, length + LENGTH - 1).view(np.int64)),
+                    batch["_id"].take(doc),
+                    batch["_digest"].take(doc),
+                    *(pa.array(x, pa.int32()) for x in (first, length, aligned - first)),
+                ],
+                ["anchor", "content", "id", "digest", "start", "many", "ahead"],
             )
 
-    position = ["id", "start"]
-    ranked = map_batches(docs, runs, "anchor int, content bigint, id bigint, digest int, start int, many int").select(
-        "*",
-        F.rank().over(Window.partitionBy("anchor", "content").orderBy(*position)).alias("nth"),
-        F.min("content").over(Window.partitionBy("anchor")).alias("least"),
-        F.max("content").over(Window.partitionBy("anchor")).alias("most"),
-    ).where((F.col("nth") > 1) | (F.col("least") != F.col("most")))
-    stretch = F.struct("start", "many")
-    borders = ranked.where("nth = 1").groupBy("id", "digest").agg(F.collect_list(stretch).alias("runs"))
-    single = map_batches(docs.join(borders, ["id", "digest"]), strings, "content bigint, id bigint, digest int, start int")
-    copies = single.withColumn("nth", F.rank().over(Window.partitionBy("content").orderBy(*position))).where("nth > 1")
-    return ranked.where("nth > 1").select("id", "digest", "start", "many").unionAll(
-        copies.select("id", "digest", "start", F.lit(1).alias("many"))
-    )
+    schema = "anchor int, content bigint, id bigint, digest int, start int, many int, ahead int"
+    found = ["id", "digest", "start", "many", "ahead"]
+
+    def ordered(runs_found: DataFrame) -> DataFrame:
+        same = Window.partitionBy("anchor")
+        return runs_found.select(
+            *found,
+            (F.rank().over(Window.partitionBy("anchor", "content").orderBy("id", "start")) > 1).alias("copied"),
+            (F.min("content").over(same) != F.max("content").over(same)).alias("border"),
+        )
+
+    def split(borders: DataFrame, size: int) -> DataFrame:
+        by_text = borders.where("border and not copied").groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
+            F.collect_list(F.struct("start", "many", "ahead")).alias("_runs")
+        )
+        # All columns of docs go along, so that Spark deals the texts out once for all these joins.
+        return map_batches(docs.join(by_text, ["_id", "_digest"]), partial(parts, size=size), schema)
+
+    plain = docs.select(F.col("_id").alias("id"), F.col("_digest").alias("digest"), F.col(text).alias("text"))
+    stored = storage.new_run_dir(docs.sparkSession, "repeated_passages")
+    ordered(map_batches(plain, runs, schema)).where("copied or border").write.parquet(stored)
+    whole = docs.sparkSession.read.parquet(stored)
+    some = ordered(split(whole, PART))
+    single = ordered(split(some, 1))
+    return reduce(DataFrame.unionAll, (level.where("copied").select("id", "digest", "start", "many") for level in (whole, some, single)))
 
 
 def _cut(whole_characters: bool):
@@ -172,8 +201,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     share_library(docs.sparkSession)
     keys = {"_id": F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))), "_digest": F.hash(F.col(text))}
     keyed = docs.withColumns(keys)
-    plain = keyed.select(F.col("_id").alias("id"), F.col("_digest").alias("digest"), F.col(text).alias("text"))
-    copies = copied_strings(plain).groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
+    copies = copied_strings(keyed, text).groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
         F.collect_list(F.struct("start", "many")).alias("_copies")
     )
     cut: Column = _cut(whole_characters)(F.col(text), F.col("_copies"))
