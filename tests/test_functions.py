@@ -3,9 +3,12 @@
 import datetime as dt
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ticketlake.functions import (
+    micros_between,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -85,6 +88,12 @@ def test_rounding_rules(spark):
         assert abs(u - expect) < 1e-12
 
 
+# A small dictionary made up for these tests.
+DICTIONARY = KeywordDictionary(
+    (("vpn", "Network"), ("printer", "Hardware"), ("laptop", "Hardware"), ("outlook", "Email"), ("mfa", "Access"), ("sap", "Application"), ("erp", "Application"))
+)
+
+
 def _brute_force_keywords(text, keywords):
     found = []
     for kw in keywords:
@@ -94,7 +103,7 @@ def _brute_force_keywords(text, keywords):
 
 
 def test_keywords_match_whole_words_in_dictionary_order(spark):
-    d = KeywordDictionary.default()
+    d = DICTIONARY
     # Made-up ticket texts with near misses and mixed scripts.
     texts = [
         "Laptop loses VPN", "vpn-client", "Outlook's inbox", "Emails unlocked, \"updated\"",
@@ -108,7 +117,7 @@ def test_keywords_match_whole_words_in_dictionary_order(spark):
 
 
 def test_category_precedence(spark):
-    d = KeywordDictionary.default()
+    d = DICTIONARY
     df = spark.createDataFrame(
         [("Laptop loses VPN", ""), ("x", " PRINTER "), ("vpn", "Hardware"), ("nothing", "misc")],
         "t string, raw string",
@@ -116,3 +125,24 @@ def test_category_precedence(spark):
     kws = extract_keywords(d, F.col("t"))
     got = [r[0] for r in df.select(classify_category(d, F.col("raw"), kws)).collect()]
     assert got == ["Network", "Hardware", "Network", "Uncategorized"]
+
+
+def test_large_dictionary_and_letters_that_fold_specially(spark):
+    # Made-up keywords; a dotted capital I is a letter of its own, a long s is an s.
+    table = spark.range(6000).selectExpr("concat('word', id) AS keyword", "'Many' AS category", "int(id) + 3 AS precedence")
+    table = table.unionAll(spark.createDataFrame([("vpn", "Network", 1), ("sap", "Application", 2)], table.schema))
+    d = KeywordDictionary.from_table(table)
+    df = spark.createDataFrame([("xİvpn",), ("ſap",), ("WORD5999 word17",)], "t string")
+    assert [r[0] for r in df.select(extract_keywords(d, F.col("t"))).collect()] == [[], ["sap"], ["word17", "word5999"]]
+    assert df.select(classify_category(d, F.lit(""), extract_keywords(d, F.col("t")))).collect()[2][0] == "Many"
+
+
+@pytest.mark.parametrize("zone", ["America/Toronto", "UTC"])
+def test_hours_do_not_depend_on_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:  # clocks in Toronto changed in between
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:04:22' AS a, timestamp_ntz'2026-03-08 16:04:22.5' AS b")
+        assert row.select(micros_between(F.col("a"), F.col("b")), micros_between(F.col("b"), F.col("a"))).first() == (50_400_500_000, -50_400_500_000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -97,3 +97,13 @@ def test_store_is_independent_of_batch_split_and_order(spark, setup):
     assert _same(results[0], results[1]) and _same(results[1], results[2])
     ids = results[0].select("ticket_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_only_a_missing_folder_counts_as_no_data(spark, tmp_path):
+    from ticketlake.plans import storage
+
+    assert storage.read_if_written(lambda: spark.read.parquet(str(tmp_path / "missing"))) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")  # deliberately corrupted
+    with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER"):
+        storage.read_if_written(lambda: spark.read.parquet(str(tmp_path / "broken")))

@@ -4,7 +4,7 @@ Every function returns a pyspark Column built from built-in functions, so the
 work stays inside whole-stage code generation on the executors.
 """
 
-from ticketlake.functions.calendar import day_of, month_label, week_label
+from ticketlake.functions.calendar import day_of, micros_between, month_label, week_label
 from ticketlake.functions.parsing import (
     parse_date,
     parse_number,
@@ -18,6 +18,7 @@ __all__ = [
     "WORD_SPLIT",
     "day_of",
     "is_blank",
+    "micros_between",
     "month_label",
     "parse_date",
     "parse_number",

@@ -29,3 +29,10 @@ def month_label(ts: Column | str) -> Column:
     """'yyyy-MM' of the wall-clock date."""
     d = day_of(ts)
     return F.format_string("%04d-%02d", F.year(d), F.month(d))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds between two zone-less times; no session time zone takes part."""
+    gap = end - start
+    seconds = F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
+    return seconds.cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")

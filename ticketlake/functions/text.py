@@ -36,6 +36,20 @@ def is_blank(c: Column | str) -> Column:
     return ustrip(c) == F.lit("")
 
 
+# Letters that lower() leaves apart from, or tears away from, the letter they are folded to.
+_FOLDED = dict(zip("ſςϐϑϕϖϰϱϵẛµ", "sσβθφπκρεṡμ"))
+
+
+def fold(c: Column | str) -> Column:
+    """The text without regard to case, letter by letter.
+
+    A dotted capital I has no such partner; lower() would split it in two, so it becomes
+    another letter that no plain i equals.
+    """
+    lower = F.lower(F.translate(text(c), "İ", "ı"))
+    return F.translate(lower, "".join(_FOLDED), "".join(_FOLDED.values()))
+
+
 def words(c: Column | str) -> Column:
-    """Lower-cased word tokens of a text (letters, digits and underscore)."""
-    return F.split(F.lower(text(c)), WORD_SPLIT)
+    """Word tokens of a text (letters, digits and underscore) without regard to case."""
+    return F.split(fold(c), WORD_SPLIT)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.config import Policy
 from ticketlake.functions import (
+    micros_between,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -164,8 +165,7 @@ def default_priority(priority: Column, policy: Policy) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """Exact wall-clock hours from start to end (negative when end is earlier)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return micros / F.lit(1e6) / F.lit(3600.0)
+    return micros_between(start, end) / F.lit(1e6) / F.lit(3600.0)
 
 
 def measure_ticket_lines(lines: DataFrame, policy: Policy) -> DataFrame:

@@ -2,36 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import WORD_SPLIT, text, ustrip, words
+from ticketlake.functions.text import WORD_SPLIT, fold, text, ustrip, words
 
 UNCATEGORIZED = "Uncategorized"
 
-# Largest dictionary compiled into the plan as literals. The dictionary is
-# configuration (tens of entries); beyond this size compiled expressions get
-# unwieldy and tagging should go through a join instead.
-MAX_DICTIONARY_ENTRIES = 5000
-
 _SINGLE_WORD = re.compile(r"^[\w]+$", re.UNICODE)
 
-# Default tagging dictionary: category, then its keywords, in precedence order
-# (earlier categories and keywords win).
-DEFAULT_DICTIONARY = (
-    ("Network", ("vpn", "wifi", "internet")),
-    ("Email", ("outlook", "email", "exchange")),
-    ("Access", ("password", "mfa", "account", "locked")),
-    ("Collaboration", ("teams", "zoom", "sharepoint", "onedrive")),
-    ("Hardware", ("printer", "scanner", "monitor", "keyboard", "mouse", "battery", "laptop")),
-    ("Endpoint", ("intune", "sccm", "compliance", "patch", "update")),
-    ("Security", ("bitlocker", "antivirus", "phishing", "malware")),
-    ("Application", ("sap", "servicenow", "crm", "erp")),
-)
-
 
 @dataclass(frozen=True)
 class KeywordDictionary:
@@ -41,38 +24,15 @@ class KeywordDictionary:
 
     @classmethod
     def from_table(cls, keyword_map: DataFrame) -> "KeywordDictionary":
-        """Load the dictionary table (keyword, category, precedence), checking its size.
+        """Load the dictionary table (keyword, category, precedence).
 
-        Only the bounded dictionary reaches the Spark driver; ticket data never does.
+        Only the dictionary reaches the Spark driver; ticket data never does.
         """
-        rows = (
-            keyword_map.select("keyword", "category", "precedence")
-            .orderBy("precedence", "keyword")
-            .limit(MAX_DICTIONARY_ENTRIES + 1)
-            .collect()
-        )
-        if len(rows) > MAX_DICTIONARY_ENTRIES:
-            raise ValueError(
-                f"keyword dictionary exceeds {MAX_DICTIONARY_ENTRIES} entries; "
-                "split it or tag with a join"
-            )
-        seen: set[str] = set()
-        entries = []
+        rows = keyword_map.select(fold("keyword").alias("keyword"), "category", "precedence").orderBy("precedence", "keyword").collect()
+        entries: dict[str, str] = {}
         for r in rows:
-            kw = r["keyword"].lower()
-            if kw not in seen:
-                seen.add(kw)
-                entries.append((kw, r["category"]))
-        return cls(tuple(entries))
-
-    @classmethod
-    def default(cls) -> "KeywordDictionary":
-        return cls(tuple((kw, cat) for cat, kws in DEFAULT_DICTIONARY for kw in kws))
-
-    def as_table(self, spark) -> DataFrame:
-        """The dictionary as a keyword_map table (keyword, category, precedence)."""
-        rows = [(k, c, i + 1) for i, (k, c) in enumerate(self.entries)]
-        return spark.createDataFrame(rows, "keyword string, category string, precedence int")
+            entries.setdefault(r["keyword"], r["category"])
+        return cls(tuple(entries.items()))
 
     @property
     def keywords(self) -> list[str]:
@@ -80,12 +40,7 @@ class KeywordDictionary:
 
     def category_map(self) -> Column:
         """Literal map keyword -> category."""
-        if not self.entries:
-            return F.create_map().cast("map<string,string>")
-        pairs = []
-        for k, c in self.entries:
-            pairs += [F.lit(k), F.lit(c)]
-        return F.create_map(*pairs)
+        return F.from_json(F.lit(json.dumps(dict(self.entries))), "map<string,string>")
 
     def category_count_bound(self) -> int:
         """Most distinct category names a ticket can get (all categories plus Uncategorized)."""
@@ -109,7 +64,7 @@ def extract_keywords(dictionary: KeywordDictionary, text_col: Column) -> Column:
         return F.array().cast("array<string>")
     tokens = words(text_col)
     if all(_SINGLE_WORD.match(k) for k in kws):
-        return F.array_intersect(F.array(*[F.lit(k) for k in kws]), tokens)
+        return F.array_intersect(F.from_json(F.lit(json.dumps(kws)), "array<string>"), tokens)
     found = []
     for k in kws:
         hit = F.array_contains(tokens, k) if _SINGLE_WORD.match(k) else text(text_col).rlike(
@@ -129,7 +84,7 @@ def classify_category(
 ) -> Column:
     """Category from the raw hint when it is itself a keyword, else from the first keyword."""
     m = dictionary.category_map()
-    hint = F.lower(ustrip(raw_category))
+    hint = fold(ustrip(raw_category))
     return F.coalesce(
         F.try_element_at(m, hint),
         F.try_element_at(m, F.get(keywords, 0)),

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions import day_of, month_label, round_half_up_2, week_label
+from ticketlake.functions import day_of, micros_between, month_label, round_half_up_2, week_label
 from ticketlake.plans.reports import reporter_departments, ticket_count_per_tag
 from ticketlake.plans.tables import CleanTables
 
@@ -219,11 +219,11 @@ AGE_BANDS = [("<1d", 0, 24), ("1-3d", 24, 72), ("3-7d", 72, 168), ("7-30d", 168,
 
 def open_ticket_aging(t: CleanTables, as_of: Column | _dt.datetime) -> DataFrame:
     """Open tickets by priority and age band at the moment as_of."""
-    at = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     k = t.kept_lines.filter(
         (F.col("status") == F.lit(t.policy.open_status)) & (F.col("opened_at") <= at)
     )
-    hours = F.timestamp_diff("MICROSECOND", F.col("opened_at"), at) / F.lit(3.6e9)
+    hours = micros_between(F.col("opened_at"), at) / F.lit(3.6e9)
     band = None
     for name, lo, hi in AGE_BANDS:
         cond = hours >= lo if hi is None else (hours >= lo) & (hours < hi)
@@ -319,14 +319,14 @@ def kb_article_reach(t: CleanTables) -> DataFrame:
         set_keywords.join(t.kb_keywords, "keyword", "inner")
         .select("kb_id", "_set", "_tickets")
         .distinct()
-        .groupBy("kb_id")
+        .groupBy(F.col("kb_id").alias("_reached"))
         .agg(F.sum("_tickets").alias("_reach"))
     )
-    tags = t.kb_keywords.groupBy("kb_id").agg(F.count(F.lit(1)).alias("_tags"))
+    tags = t.kb_keywords.groupBy(F.col("kb_id").alias("_tagged")).agg(F.count(F.lit(1)).alias("_tags"))
     ids = t.raw.kb_articles.select("kb_id").distinct()
     return (
-        ids.join(tags, "kb_id", "left")
-        .join(reach, "kb_id", "left")
+        ids.join(tags, F.col("kb_id").eqNullSafe(F.col("_tagged")), "left")
+        .join(reach, F.col("kb_id").eqNullSafe(F.col("_reached")), "left")
         .select(
             "kb_id",
             F.coalesce("_tags", F.lit(0)).cast("long").alias("tag_count"),

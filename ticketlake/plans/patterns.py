@@ -14,16 +14,16 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions import day_of, text
+from ticketlake.functions import day_of, micros_between, text
 from ticketlake.operators.lookup import frequent_values, lookup
 from ticketlake.plans.tables import CleanTables
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp, without any zone step."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.floor(micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts) / 1_000_000)
 
 
 # ---------------------------------------------------------------- incident bursts

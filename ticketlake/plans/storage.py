@@ -11,8 +11,10 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,6 +46,16 @@ def new_version_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What read() gives, or None if nothing was written there yet. Any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts; works for URIs (hdfs://, s3a://) and local paths alike."""
     if "://" in base:

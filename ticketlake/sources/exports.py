@@ -217,7 +217,7 @@ class RawExports:
         """Read departments.csv, users.csv, assets.csv, tickets.csv and kb_articles.json.
 
         The dictionary comes from `keyword_map` (keyword, category, precedence),
-        else from keyword_map.csv in the folder, else the default dictionary.
+        else from keyword_map.csv in the folder.
         """
         def csv(name: str) -> DataFrame:
             cols = [f.name for f in RAW_SCHEMAS[f"{name}_raw"].fields if f.name != "src_line"]
@@ -226,14 +226,9 @@ class RawExports:
             )
 
         if keyword_map is None:
-            path = os.path.join(export_dir, "keyword_map.csv")
-            if os.path.exists(path):
-                keyword_map = read_csv_export(spark, path, ["keyword", "category", "precedence"])
-                keyword_map = keyword_map.withColumn("precedence", F.col("precedence").cast("int"))
-            else:
-                from ticketlake.operators.keywords import KeywordDictionary
-
-                keyword_map = KeywordDictionary.default().as_table(spark)
+            keyword_map = read_csv_export(
+                spark, os.path.join(export_dir, "keyword_map.csv"), ["keyword", "category", "precedence"]
+            ).withColumn("precedence", F.col("precedence").cast("int"))
         return cls(
             departments=csv("departments"),
             users=csv("users"),
