@@ -25,7 +25,10 @@ def test_forecast_covers_every_category_and_horizon_day(spark, sf001):
     cats = catalog.category_dimension(spark, sf001).count()
     rows = f.collect()
     assert len(rows) == cats * 28
-    assert all(r.forecast_tickets >= 0 and r.history_days == 8 for r in rows)
+    assert all(r.forecast_tickets >= 0 for r in rows)
+    days = [r.day for r in catalog.daily_volume(spark, sf001).collect()]
+    one_week = sorted(rows, key=lambda r: (r.category_name, r.day))[:7]
+    assert sum(r.history_days for r in one_week) == (max(days) - min(days)).days + 1
 
 
 def _union_find_groups(rows):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketlake.config import DEFAULT_POLICY
 from ticketlake.operators import cleaning, kb, keywords
 from ticketlake.operators.dedup import first_lines
-from ticketlake.plans import reports
+from ticketlake.plans import reports, service_levels, storage
 from ticketlake.plans.tables import CleanTables
 from ticketlake.sources.exports import read_raw_table, ticket_export_lines
 
@@ -140,7 +140,6 @@ def attach_category_id(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cleaning.attach_category_id(
         t.kept_lines.select("ticket_id", "category_name"),
         t.categories,
-        t.dictionary.category_count_bound(),
     ).select("ticket_id", "category_name", "category_id")
 
 
@@ -214,29 +213,33 @@ def ticket_full(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def kb_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kb.kb_rejects(read_raw_table(spark, raw_dir, "kb_articles_raw"))
+    """Articles that cannot be loaded, written to a quarantine table."""
+    return storage.stored(kb.kb_rejects(read_raw_table(spark, raw_dir, "kb_articles_raw")), "rejected_articles")
 
 
 # ---------------------------------------------------------------- quarantine and profiles
 
 
 def ticket_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ticket lines that become no ticket, written to a quarantine table."""
     from ticketlake.operators import rejects
 
-    return rejects.ticket_rejects(read_raw_table(spark, raw_dir, "tickets_raw"))
+    return storage.stored(rejects.ticket_rejects(read_raw_table(spark, raw_dir, "tickets_raw")), "rejected_tickets")
 
 
 def user_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """User lines that become no user, written to a quarantine table."""
     from ticketlake.operators import rejects
 
     t = _tables(spark, raw_dir)
-    return rejects.user_rejects(t.raw.users, t.departments)
+    return storage.stored(rejects.user_rejects(t.raw.users, t.departments), "rejected_users")
 
 
 def asset_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Asset lines that become no asset, written to a quarantine table."""
     from ticketlake.operators import rejects
 
-    return rejects.asset_rejects(read_raw_table(spark, raw_dir, "assets_raw"))
+    return storage.stored(rejects.asset_rejects(read_raw_table(spark, raw_dir, "assets_raw")), "rejected_assets")
 
 
 def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -385,6 +388,42 @@ def distinct_reporters_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.distinct_reporters_weekly(_tables(spark, raw_dir))
 
 
+# ---------------------------------------------------------------- service levels
+
+
+def _lifecycle(spark: SparkSession, raw_dir: str) -> tuple[CleanTables, DataFrame]:
+    t = _tables(spark, raw_dir)
+    return t, service_levels.ticket_lifecycle(t.kept_lines, read_raw_table(spark, raw_dir, "ticket_activity_raw"))
+
+
+def ticket_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores one row per ticket, and the log lines of unknown tickets in a quarantine table."""
+    t, lifecycle = _lifecycle(spark, raw_dir)
+    log = read_raw_table(spark, raw_dir, "ticket_activity_raw")
+    storage.stored(service_levels.unknown_ticket_lines(t.kept_lines, log), "rejected_activity")
+    return storage.stored(lifecycle, "ticket_lifecycle")
+
+
+def first_response_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t, lifecycle = _lifecycle(spark, raw_dir)
+    return service_levels.first_response_sla(t.kept_lines, lifecycle)
+
+
+def reopened_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t, lifecycle = _lifecycle(spark, raw_dir)
+    return service_levels.reopened_tickets(t.kept_lines, lifecycle)
+
+
+def agent_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
+    log = read_raw_table(spark, raw_dir, "ticket_activity_raw")
+    return service_levels.agent_workload(_tables(spark, raw_dir).kept_lines, log)
+
+
+def kb_deflection_estimate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _tables(spark, raw_dir)
+    return service_levels.kb_deflection_estimate(t.kept_lines, t.kb_keywords)
+
+
 # ---------------------------------------------------------------- warehouse jobs
 
 # Statement run by the ad hoc SQL job when none is given: demand per department and category.
@@ -398,14 +437,14 @@ ORDER BY tickets DESC, dept_name, category_name
 
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish a new warehouse version under the shared folder; returns rows per table."""
-    from ticketlake.plans import storage, warehouse
+    from ticketlake.plans import warehouse
 
     root = storage.join(storage.shared_root(spark), "ticketlake", "warehouse")
     return warehouse.build_warehouse(_tables(spark, raw_dir), root)
 
 
 def warehouse_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from ticketlake.plans import storage, warehouse
+    from ticketlake.plans import warehouse
 
     return warehouse.quality_gate(
         _tables(spark, raw_dir), storage.new_run_dir(spark, "quality_gate")
@@ -413,7 +452,7 @@ def warehouse_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from ticketlake.plans import storage, warehouse
+    from ticketlake.plans import warehouse
 
     root = storage.new_run_dir(spark, "audited_build")
     warehouse.build_warehouse(_tables(spark, raw_dir), root)
@@ -421,7 +460,7 @@ def row_count_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from ticketlake.plans import storage, warehouse
+    from ticketlake.plans import warehouse
 
     out = storage.new_run_dir(spark, "reports")
     counts = warehouse.export_reports(_tables(spark, raw_dir), out, "parquet")
@@ -429,7 +468,7 @@ def report_export(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from ticketlake.plans import storage, warehouse
+    from ticketlake.plans import warehouse
 
     root = storage.new_run_dir(spark, "adhoc_warehouse")
     warehouse.build_warehouse(_tables(spark, raw_dir), root)
@@ -452,7 +491,7 @@ def near_duplicate_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def user_identity_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from ticketlake.plans import patterns, storage
+    from ticketlake.plans import patterns
 
     storage.shared_root(spark)
     return patterns.user_identity_groups(read_raw_table(spark, raw_dir, "users_raw"))

@@ -292,12 +292,8 @@ def category_dimension(kept: DataFrame) -> DataFrame:
     )
 
 
-def attach_category_id(
-    tickets: DataFrame, categories: DataFrame, bound: int
-) -> DataFrame:
-    """Look up the category surrogate id by name (broadcast: at most `bound` categories)."""
-    if bound > 100_000:
-        return tickets.join(categories, "category_name", "left")
+def attach_category_id(tickets: DataFrame, categories: DataFrame) -> DataFrame:
+    """Look up the category's id by name; broadcast, as there are no more than in the dictionary."""
     return tickets.join(F.broadcast(categories), "category_name", "left")
 
 

@@ -42,10 +42,6 @@ class KeywordDictionary:
         """Literal map keyword -> category."""
         return F.from_json(F.lit(json.dumps(dict(self.entries))), "map<string,string>")
 
-    def category_count_bound(self) -> int:
-        """Most distinct category names a ticket can get (all categories plus Uncategorized)."""
-        return len({c for _, c in self.entries}) + 1
-
 
 def _boundary_pattern(keyword: str) -> str:
     return r"(?iu)(?<![\p{L}\p{N}_])\Q" + keyword + r"\E(?![\p{L}\p{N}_])"

@@ -273,38 +273,33 @@ def user_identity_groups(users_raw: DataFrame) -> DataFrame:
 
 
 def ticket_volume_forecast(
-    t: CleanTables, horizon_days: int = 28, history_weeks: int = 8
+    t: CleanTables, horizon_days: int = 28, half_life_weeks: float = 4.0
 ) -> DataFrame:
     """Daily ticket volume per category for the next `horizon_days` days.
 
-    Seasonal-naive mean: the forecast for a day is the mean count of the same
-    weekday over the last `history_weeks` weeks of history (days without
-    tickets count as zero). Only daily counts per category are processed: the
-    history grid is categories x days, built by exploding a date sequence.
+    The forecast for a day is the weighted mean count of the same weekday over the whole
+    history, days without tickets included; a week's weight halves every `half_life_weeks`.
+    history_days is the number of days in that mean. Only daily counts per category are processed.
     """
     daily = t.kept_lines.groupBy("category_name", day_of("opened_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    end = t.kept_lines.select(F.max(day_of("opened_at"))).scalar()
-    span = history_weeks * 7
+    span = t.kept_lines.agg(F.min(day_of("opened_at")).alias("start"), F.max(day_of("opened_at")).alias("end"))
+    start, end = span.select("start").scalar(), span.select("end").scalar()
+    each_day = F.expr("INTERVAL 1 DAY")
+    weight = F.pow(F.lit(0.5), F.floor(F.date_diff(end, "day") / 7) / F.lit(half_life_weeks))
     cats = daily.select("category_name").distinct()
-    history = cats.select(
-        "category_name",
-        F.explode(F.sequence(F.date_sub(end, span - 1), end, F.expr("INTERVAL 1 DAY"))).alias("day"),
-    )
+    history = cats.select("category_name", F.explode(F.sequence(start, end, each_day)).alias("day"))
     profile = (
         history.join(daily, ["category_name", "day"], "left")
         .groupBy("category_name", F.weekday("day").alias("_wd"))
         .agg(
-            F.avg(F.coalesce("n", F.lit(0))).alias("forecast_tickets"),
+            (F.sum(weight * F.coalesce("n", F.lit(0))) / F.sum(weight)).alias("forecast_tickets"),
             F.count(F.lit(1)).alias("history_days"),
         )
     )
     future = cats.select(
-        "category_name",
-        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days), F.expr("INTERVAL 1 DAY"))).alias(
-            "day"
-        ),
+        "category_name", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days), each_day)).alias("day")
     ).withColumn("_wd", F.weekday("day"))
     return future.join(profile, ["category_name", "_wd"], "left").select(
         "category_name",

@@ -46,6 +46,13 @@ def new_version_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write df as a table in a folder of its own under the shared root; returns the stored rows."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What read() gives, or None if nothing was written there yet. Any other error is raised."""
     try:

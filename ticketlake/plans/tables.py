@@ -6,6 +6,7 @@ so one Spark plan per question contains only the work that question needs.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlake.config import DEFAULT_POLICY, Policy
 from ticketlake.operators import cleaning, kb
 from ticketlake.operators.keywords import KeywordDictionary
+from ticketlake.plans import storage
 from ticketlake.sources.exports import RawExports
 
 
@@ -76,6 +78,18 @@ class CleanTables:
         """Kept, measured and tagged ticket lines, references not yet checked."""
         return cleaning.kept_ticket_lines(self.raw.tickets, self.policy, self.dictionary)
 
+    def with_stored_tickets(self) -> "CleanTables":
+        """The same tables over a stored copy of the kept lines.
+
+        Jobs that ask several questions of the tickets parse and tag their text once this way,
+        and a lost executor reads the copy instead of repeating that work.
+        """
+        derived = ("categories", "tickets_resolved", "ticket_keywords", "resolution_metrics")
+        tables = copy(self)
+        tables.__dict__ = {name: value for name, value in self.__dict__.items() if name not in derived}
+        tables.kept_lines = storage.stored(self.kept_lines, "kept_tickets")
+        return tables
+
     @cached_property
     def hot_references(self) -> tuple[DataFrame, DataFrame]:
         """Frequent raw reporter and asset-tag values (at most 1 / HOT_SHARE each)."""
@@ -91,9 +105,7 @@ class CleanTables:
         t = cleaning.resolve_ticket_references(
             self.kept_lines, self.users, self.assets, self.hot_references
         )
-        return cleaning.attach_category_id(
-            t, self.categories, self.dictionary.category_count_bound()
-        )
+        return cleaning.attach_category_id(t, self.categories)
 
     @property
     def tickets(self) -> DataFrame:

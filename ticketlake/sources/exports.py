@@ -65,6 +65,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("updated_at", T.TimestampNTZType()),
         ]
     ),
+    "ticket_activity_raw": T.StructType(
+        [
+            T.StructField("src_line", T.LongType()),
+            T.StructField("ticket_id", _S),
+            T.StructField("happened_at", T.TimestampNTZType()),
+            T.StructField("actor_role", _S),
+            T.StructField("actor_id", _S),
+            T.StructField("action", _S),
+            T.StructField("value", _S),
+        ]
+    ),
     "kb_articles_raw": T.StructType(
         [
             T.StructField("src_line", T.LongType()),
