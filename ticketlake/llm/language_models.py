@@ -1,8 +1,14 @@
 """Score texts by the cross-entropy difference of two n-gram models.
 
-A target model of texts labelled good and a background model of all texts share one
-vocabulary, one shape and one smoothing. A text's score is the mean over its words of
-the target's loss minus the background's: the lower, the more it is like the target.
+A target model of texts labelled good and a background model of all texts each have a
+distribution of words and one of pairs of neighbouring words. A text's loss under a model
+is the mean over its words of both, weighted. Its score is the target's loss minus the
+background's: the lower, the more it is like the target.
+
+Every n-gram of the texts has its own counts. Those of common n-grams are sent to all
+tasks; the others are dealt with the documents that have them into buckets, whose number
+grows with the texts. A document does not count for its own score, so an n-gram that no
+other document has says the same under both models.
 """
 
 from __future__ import annotations
@@ -12,47 +18,56 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ticketlake.llm.quality_sampling import label_sample
+from ticketlake.llm.quality_sampling import judged
 from ticketlake.llm.words import LOWER, Texts, find_words, hash_ranges, map_batches, mix, sliced, texts_of
 
-#: Most frequent words of all texts; the rest are one unknown word.
-VOCABULARY = (1 << 16) - 1
-#: Slots that count word pairs by their hash. With the vocabulary, this bounds both models.
-PAIR_SLOTS = 1 << 19
-#: Weight of the pair model against the word model, and words added to each count.
+#: Most n-grams whose counts are sent to all tasks. It decides what is shuffled, not the result.
+COMMON = 1 << 18
+#: Words of text per bucket of the other n-grams.
+BUCKET_WORDS = 1 << 20
+#: Weight of the pairs' loss against the words' loss, and occurrences added to each count.
 PAIRS, ADDED = 0.6, 0.5
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ONE, _HALF = np.uint64(1), np.uint64(32)
 
-def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    low = Texts(LOWER[texts.data], texts.bounds)
-    words = find_words(low)
-    return hash_ranges(low.data, words.start, words.end).view(np.int64), words.first
 
+def ngram_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams in order, the document of each, how often it is there, and words per document.
 
-def _numbered(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers (0 is unknown), slot of the pair that ends at each word, and its document."""
-    hashes, first = word_hashes(texts)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    word = np.where(vocabulary[at] == hashes, at + 1, 0)
-    before = np.append(0, word[:-1])
-    before[first[:-1][first[:-1] < len(word)]] = 0
-    pair = mix((before * (VOCABULARY + 1) + word).astype(np.uint64)) % np.uint64(PAIR_SLOTS)
-    return word, pair.astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(first))
+    An n-gram is a hash without regard to ASCII case: even for a word, odd for a word with
+    the one before it. A document's first word makes a pair with its beginning.
+    """
+    low = Texts(LOWER[texts.data], texts.bounds)
+    words = find_words(low)
+    hashes = hash_ranges(low.data, words.start, words.end)
+    before = np.append(np.uint64(0), hashes[:-1])[: len(hashes)]
+    before[words.first[:-1][words.first[:-1] < len(hashes)]] = 0
+    ngrams = np.concatenate([hashes & ~_ONE, mix(before * _ODD + hashes) | _ONE])
+    order = np.argsort(ngrams, kind="stable")  # documents stay in order
+    ngrams, doc = ngrams[order], np.tile(words.doc, 2)[order]
+    begins = np.flatnonzero(np.append(True, (ngrams[1:] != ngrams[:-1]) | (doc[1:] != doc[:-1]))[: len(ngrams)])
+    return ngrams[begins], doc[begins], np.diff(np.append(begins, len(ngrams))), np.diff(words.first)
 
 
-def frequent_words(source: DataFrame) -> np.ndarray:
-    """Hashes of the shared vocabulary, in order."""
+def common_ngrams(source: DataFrame) -> np.ndarray:
+    """N-grams that several documents close to each other have, in order; the most frequent ones if they are many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            which, words = pd.factorize(word_hashes(texts_of(batch["text"]))[0])
-            yield pa.record_batch([pa.array(words), pa.array(np.bincount(which, minlength=len(words)))], ["word", "n"])
+            ngrams = ngram_counts(texts_of(batch["text"]))[0]
+            begins = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+            n = np.diff(np.append(begins, len(ngrams)))
+            yield pa.record_batch([pa.array(ngrams[begins][n > 2].view(np.int64)), pa.array(n[n > 2])], ["ngram", "n"])
 
-    counts = map_batches(source, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()["word"].to_numpy())
+    counts = map_batches(source, count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
+    found = counts.orderBy(F.desc("n"), "ngram").limit(COMMON).select("ngram").toArrow()["ngram"].to_numpy()
+    return np.sort(found.view(np.uint64))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -62,58 +77,108 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     are the target. Without any, both models are the background. Null and empty texts have no
     words and null losses. Repeated rows and null ids keep their rows; other columns are ignored.
     """
-    ids, good = label_sample(labels, id_column)
-    target_ids = ids[good]
-    id_type = docs.schema[id_column].dataType.simpleString()
+    id_type = docs.schema[id_column].dataType
+    id_arrow = to_arrow_type(id_type)
+    good = judged(labels, id_column).where("good").select(F.col("id").alias("good_id"))
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    vocabulary = frequent_words(source.select("text"))
-    result = f"`{id_column}` {id_type}, n_words bigint, target_loss double, background_loss double, score double"
-    if not len(vocabulary):
-        nothing = F.lit(None).cast("double")
-        return source.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_words"), *(nothing.alias(c) for c in ("target_loss", "background_loss", "score")))
-    slots = VOCABULARY + 1 + PAIR_SLOTS
+    source = source.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select("id", "text", F.col("good_id").isNotNull().alias("good"))
+    common = common_ngrams(docs.select(F.col(text).alias("text")))
+
+    def places(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where n-grams are in common, and which are there at all."""
+        if not len(common):
+            return np.zeros(len(ngrams), np.int64), np.zeros(len(ngrams), bool)
+        at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
+        return at, common[at] == ngrams
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, slots), np.int64)
+        counts = np.zeros((2, len(common) + 1), np.int64)  # the last one is for all words
         for batch in sliced(batches):
-            word, pair, doc = _numbered(texts_of(batch["text"]), vocabulary)
-            is_target = np.isin(batch["id"].fill_null(-1).to_numpy(zero_copy_only=False), target_ids)[doc]
-            found = np.concatenate([word, VOCABULARY + 1 + pair])
-            counts[0] += np.bincount(found, minlength=slots)
-            counts[1] += np.bincount(found[np.concatenate([is_target, is_target])], minlength=slots)
+            ngrams, doc, n, n_words = ngram_counts(texts_of(batch["text"]))
+            is_good = batch["good"].to_numpy(zero_copy_only=False)
+            at, known = places(ngrams)
+            for row, some in zip(counts, (known, known & is_good[doc])):
+                row[:-1] += np.bincount(at[some], n[some], len(common)).astype(np.int64)[: len(common)]
+            counts[:, -1] += n_words.sum(), n_words[is_good].sum()
         some = np.flatnonzero(counts[0])
-        yield pa.record_batch([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])], ["slot", "background", "target"])
+        yield pa.record_batch([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])], ["at", "background", "target"])
 
-    table = map_batches(source, count, "slot bigint, background bigint, target bigint").groupBy("slot").agg(
+    table = map_batches(source, count, "at bigint, background bigint, target bigint").groupBy("at").agg(
         F.sum("background").alias("background"), F.sum("target").alias("target")
-    ).toArrow()  # at most one row per slot
-    models = []
-    for name in ("target", "background"):
-        counts = np.zeros(slots, np.float32)
-        counts[table["slot"].to_numpy()] = table[name].to_numpy()
-        models.append(counts if counts.any() else models_of_all(table, slots))
-
-    def loss(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, doc: np.ndarray) -> np.ndarray:
-        words, pairs = counts[: VOCABULARY + 1], counts[VOCABULARY + 1 :]
-        alone = (words + ADDED) / (words.sum(dtype=np.float64) + ADDED * len(words))
-        before = np.append(0, word[:-1])
-        before[np.append(True, doc[1:] != doc[:-1])] = 0
-        after = np.minimum(pairs[pair] / np.maximum(words[before], 1), 1)
-        return -np.log(PAIRS * after + (1 - PAIRS) * alone[word])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            word, pair, doc = _numbered(texts_of(batch["text"]), vocabulary)
-            n = np.bincount(doc, minlength=batch.num_rows)
-            losses = [np.bincount(doc, loss(m, word, pair, doc), minlength=batch.num_rows) / np.maximum(n, 1) for m in models] if len(word) else [np.zeros(batch.num_rows)] * 2
-            columns = [pa.array(x, pa.float64(), mask=n == 0) for x in (*losses, losses[0] - losses[1])]
-            yield pa.record_batch([batch["id"], pa.array(n, pa.int64()), *columns], [id_column, "n_words", "target_loss", "background_loss", "score"])
-
-    return map_batches(source, score, result)
-
-
-def models_of_all(table: pa.Table, slots: int) -> np.ndarray:
-    """The counts of all texts, for a target without any."""
-    counts = np.zeros(slots, np.float32)
-    counts[table["slot"].to_numpy()] = table["background"].to_numpy()
-    return counts
+    ).toArrow()  # at most one row per common n-gram
+    counts = np.zeros((2, len(common) + 1), np.int64)
+    counts[:, table["at"].to_numpy()] = table["background"].to_numpy(), table["target"].to_numpy()
+    (in_all, in_good), (all_words, good_words) = counts[:, :-1], counts[:, -1].tolist()
+    buckets = 1 + all_words // BUCKET_WORDS
+
+    def losses(ngrams: np.ndarray, n: np.ndarray, background: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weighted losses of n occurrences under both models, from counts in other documents."""
+        weight = n * np.where(ngrams & _ONE, PAIRS, 1 - PAIRS)
+        scaled = target * (all_words / good_words) if good_words else background
+        return tuple(weight * (np.log(all_words * (1 + ADDED)) - np.log(c + ADDED)) for c in (scaled, background))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per bucket and slice of documents; one of them has the documents themselves."""
+        task = TaskContext.get().partitionId()
+        first_row = task << 33
+        for number, batch in enumerate(sliced(batches)):
+            ngrams, doc, n, n_words = ngram_counts(texts_of(batch["text"]))
+            is_good = batch["good"].to_numpy(zero_copy_only=False)
+            at, known = places(ngrams)
+            own = n * known
+            others = [np.where(known, c[at] - o, 0) if len(common) else own for c, o in ((in_all, own), (in_good, own * is_good[doc]))]
+            target, background = (np.bincount(doc, x, batch.num_rows) for x in losses(ngrams, n, *others))
+            documents = pa.StructArray.from_arrays(
+                [batch["id"].cast(id_arrow), pa.array(n_words, pa.int64()), pa.array(target, pa.float64()), pa.array(background, pa.float64())], ["id", "n_words", "target", "background"]
+            )
+            ngrams, doc, n = ngrams[~known], doc[~known], n[~known]
+            ends = np.searchsorted((ngrams >> _HALF) * np.uint64(buckets) >> _HALF, np.arange(buckets + 1).astype(np.uint64))
+            parts = [
+                pa.Array.from_buffers(pa.large_binary(), buckets, [None, pa.py_buffer(ends.astype(np.int64) * x.itemsize), pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
+                for x in (ngrams, doc.astype(np.uint32), n.astype(np.uint32), is_good[doc])
+            ]
+            holds = np.arange(buckets + 1) > (task + number) % buckets
+            listed = pa.ListArray.from_arrays(pa.array(holds * batch.num_rows, pa.int32()), documents)
+            yield pa.record_batch(
+                [pa.array(np.arange(buckets), pa.int32()), pa.array(np.full(buckets, first_row)), *parts, listed],
+                ["bucket", "first_row", "ngrams", "doc", "n", "good", "documents"],
+            )
+            first_row += batch.num_rows
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        """The documents, and what their n-grams' counts in other documents change."""
+        read = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
+        ngrams, doc, n, is_good = (read(*x) for x in (("ngrams", np.uint64), ("doc", np.uint32), ("n", np.uint32), ("good", bool)))
+        first_row = bucket["first_row"].to_numpy()
+        row = np.repeat(first_row, [len(x) // 8 for x in bucket["ngrams"].to_pylist()]) + doc
+        order = np.argsort(ngrams)
+        ngrams, row, n, is_good = ngrams[order], row[order], n[order].astype(np.int64), is_good[order]
+        begins = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+        size = np.diff(np.append(begins, len(ngrams)))
+        others = [np.repeat(np.add.reduceat(x, begins), size) - x if len(x) else x for x in (n, n * is_good)]
+        some = others[0] > 0
+        ngrams, row, n, others = ngrams[some], row[some], n[some], [x[some] for x in others]
+        none = np.zeros(len(n), np.int64)
+        which, rows = pd.factorize(row)
+        changes = [np.bincount(which, a - b, len(rows)) for a, b in zip(losses(ngrams, n, *others), losses(ngrams, n, none, none))]
+        names = ["row", "id", "n_words", "target", "background"]
+        changed = pa.table([pa.array(rows, pa.int64()), pa.nulls(len(rows), id_arrow), pa.nulls(len(rows), pa.int64()), *(pa.array(x, pa.float64()) for x in changes)], names)
+        listed = bucket["documents"].combine_chunks()
+        sizes = listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        documents = pa.table([pa.array(np.repeat(first_row, sizes) + number, pa.int64()), *listed.flatten().flatten()], names)
+        return pa.concat_tables([documents, changed])
+
+    kind = id_type.simpleString()
+    dealt = map_batches(
+        source, deal,
+        "bucket int, first_row bigint, ngrams binary, doc binary, n binary, good binary, "
+        f"documents array<struct<id: {kind}, n_words: bigint, target: double, background: double>>",
+    )
+    settled = dealt.groupBy("bucket").applyInArrow(settle, f"row bigint, id {kind}, n_words bigint, target double, background double")
+    sums = settled.groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("n_words", "target", "background")))
+    loss = lambda c: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words"))
+    return sums.select(
+        F.col("id").alias(id_column), "n_words", loss("target").alias("target_loss"), loss("background").alias("background_loss"),
+        (loss("target") - loss("background")).alias("score"),
+    )

@@ -55,16 +55,19 @@ def ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([found % BUCKETS, variety]), np.concatenate([found // BUCKETS, some])
 
 
-def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of labelled documents in order, and whether each is good.
+def judged(labels: DataFrame, id_column: str) -> DataFrame:
+    """The id of each labelled document, and whether it is good.
 
-    Good is quality 1 and not toxic, in every label of the document. At most LABEL_SAMPLE
-    documents are used; labels with a null are left out.
+    Good is quality 1 and not toxic, in every label of the document; labels with a null are left out.
     """
-    judged = labels.dropna(subset=[id_column, "quality", "toxic"]).groupBy(F.col(id_column).alias("id")).agg(
+    return labels.dropna(subset=[id_column, "quality", "toxic"]).groupBy(F.col(id_column).alias("id")).agg(
         ((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good")
     )
-    sample = judged.orderBy(F.xxhash64("id"), "id").limit(LABEL_SAMPLE).collect()
+
+
+def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of labelled documents in order, and whether each is good; at most LABEL_SAMPLE documents."""
+    sample = judged(labels, id_column).orderBy(F.xxhash64("id"), "id").limit(LABEL_SAMPLE).collect()
     sample.sort()
     return np.array([r["id"] for r in sample], np.int64), np.array([r["good"] for r in sample], bool)
 
