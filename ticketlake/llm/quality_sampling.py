@@ -2,9 +2,10 @@
 
 Two generative models of hashed n-grams, one of texts labelled good and one of raw
 text, give each document a log importance weight: how much likelier its n-grams are in
-good text. Raw text is represented by the labelled documents, good and bad, because
-groups of copies that nobody labelled would otherwise make their words look bad. Gumbel noise is added to the weights and the k largest kept, which
-samples k documents without replacement in proportion to their weights.
+good text. Raw text is all documents, with each text counted once however many copies it
+has. Gumbel noise is added to the weights and the k largest kept, which samples k documents
+without replacement in proportion to their weights. k is the number of documents that weigh
+no less than good ones that the models have not seen as such.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from ticketlake.llm.words import (
     LOWER, WORD_BYTE, Texts, find_words, hash_ranges, map_batches, sliced, text_udf, texts_of,
 )
+from ticketlake.plans import storage
 
 BUCKETS = 1 << 18
-#: Most labelled documents whose text trains the target model, chosen by a hash of their id.
-LABEL_SAMPLE = 100_000
+#: One in so many good documents is held out of the target model, chosen by a hash of its id.
+HELD_OUT = 8
+#: Share of held-out good documents that may weigh less than what is kept.
+OUTLIERS = 0.03
 #: Expected occurrences added to both models, so that rare n-grams say little.
 PRIOR = 3.0
 #: Standard deviations by which a count in good text may fall short by chance.
@@ -65,36 +69,34 @@ def judged(labels: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def label_sample(labels: DataFrame, id_column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of labelled documents in order, and whether each is good; at most LABEL_SAMPLE documents."""
-    sample = judged(labels, id_column).orderBy(F.xxhash64("id"), "id").limit(LABEL_SAMPLE).collect()
-    sample.sort()
-    return np.array([r["id"] for r in sample], np.int64), np.array([r["good"] for r in sample], bool)
+def with_labels(docs: DataFrame, labels: DataFrame, id_column: str, text: str) -> DataFrame:
+    """The id and text of docs, whether each is a good one for the target model or held out, and its text's copies."""
+    good = judged(labels, id_column).where("good").select(F.col("id").alias("good_id"), (F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0).alias("out"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
+    copied = source.groupBy(F.col("key").alias("copied")).agg(F.count("*").alias("n")).where("n > 1")
+    joined = source.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").join(F.broadcast(copied), F.col("key") == F.col("copied"), "left")
+    return joined.select("id", "text", F.coalesce(~F.col("out"), F.lit(False)).alias("target"), F.coalesce("out", F.lit(False)).alias("held_out"), F.coalesce("n", F.lit(1)).alias("copies"))
 
 
-def log_ratios(docs: DataFrame, ids: np.ndarray, good: np.ndarray, id_column: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Log of target over raw probability, per bucket, from the documents with the given ids."""
+def log_ratios(source: DataFrame) -> np.ndarray:
+    """Log of target over raw probability, per bucket, from text, target and copies of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
         for batch in sliced(batches):
-            own = batch["id"].to_numpy(zero_copy_only=False)
-            at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
-            batch, at = batch.filter(pa.array(ids[at] == own)), at[ids[at] == own]
             found, doc = ngrams(texts_of(batch["text"]))
-            is_good = good[at]
-            raw += np.bincount(found, minlength=BUCKETS)
-            target += np.bincount(found[is_good[doc]], minlength=BUCKETS)
+            share = 1 / batch["copies"].to_numpy()
+            raw += np.bincount(found, share[doc], BUCKETS)
+            target += np.bincount(found, (share * batch["target"].to_numpy(zero_copy_only=False))[doc], BUCKETS)
         some = np.flatnonzero(raw)
         yield pa.record_batch([pa.array(some), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"])
 
-    if not good.any():
-        return np.zeros(BUCKETS)
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset=["id"])
-    counts = map_batches(source, count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
-    table = np.array(counts.collect(), np.int64).reshape(-1, 3)  # at most one row per bucket
+    counts = map_batches(source.select("text", "target", "copies"), count, "bucket bigint, raw double, target double").groupBy("bucket").agg(
+        F.sum("raw").alias("raw"), F.sum("target").alias("target")
+    )
+    table = counts.toArrow()  # at most one row per bucket
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[table[:, 0]], target[table[:, 0]] = table[:, 1], table[:, 2]
+    raw[table["bucket"].to_numpy()], target[table["bucket"].to_numpy()] = table["raw"].to_numpy(), table["target"].to_numpy()
     if not target.sum():
         return np.zeros(BUCKETS)
     # Chance may explain a shortfall in good text, and bad text makes all else look better there:
@@ -126,8 +128,8 @@ def resample(
     """Score documents and choose the share of them to keep.
 
     Returns a table of each row's id, log_weight and kept, and a condition that keeps the
-    same rows of docs itself. share: the part to keep; by default the part of labelled
-    documents that are good. The k-th largest key comes from a quantile sketch, exact to
+    same rows of docs itself. share: the part to keep; by default the part of all
+    documents that weigh no less than nearly all held-out good ones. The k-th largest key comes from a quantile sketch, exact to
     one row in 100,000.
 
     labels: the id, quality (1 is good) and toxic (1 is toxic) of some documents. Without
@@ -135,13 +137,16 @@ def resample(
     rows with a null id are scored like others; equal rows share their fate. Other columns
     are ignored.
     """
-    ids, good = label_sample(labels, id_column)
-    if share is None:
-        share = float(good.mean()) if len(good) else 1.0
-    ratios = log_ratios(docs, ids, good, id_column, text)
+    source = with_labels(docs, labels, id_column, text)
+    ratios = log_ratios(source)
     weight, noise = log_weight(ratios, F.col(text)), gumbel(seed, F.col(id_column))
-    scored = docs.select(F.col(id_column), weight.alias("log_weight"), noise.alias("noise"))
+    stored = storage.new_run_dir(docs.sparkSession, "quality_weights")
+    source.select("id", log_weight(ratios, F.col("text")).alias("log_weight"), gumbel(seed, F.col("id")).alias("noise"), "held_out").write.parquet(stored)
+    scored = docs.sparkSession.read.parquet(stored)
+    if share is None:
+        lightest = scored.where("held_out").agg(F.percentile_approx("log_weight", OUTLIERS, 100_000)).first()[0]
+        share = 1.0 if lightest is None else scored.agg(F.avg((F.col("log_weight") >= lightest).cast("double"))).first()[0]
     key = F.col("log_weight") + F.col("noise")
     least = scored.agg(F.percentile_approx(key, 1.0 - share, 100_000)).first()[0] if share < 1 else None
     floor = F.lit(float("-inf") if least is None else least)
-    return scored.select(id_column, "log_weight", (key >= floor).alias("kept")), weight + noise >= floor
+    return scored.select(F.col("id").alias(id_column), "log_weight", (key >= floor).alias("kept")), weight + noise >= floor
