@@ -128,7 +128,9 @@ def pack_mixture(
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue"),
         F.col(text).alias("text"),
     )
-    packets = storage.stored(_packets(rows, tokenizer_file, longest, separator), "mixture_packets")
+    stored = storage.new_run_dir(spark, "mixture_packets")
+    _packets(rows, tokenizer_file, longest, separator).write.option("compression", "zstd").parquet(stored)  # ids take half the space
+    packets = spark.read.parquet(stored)
 
     queued = packets.select("row", "start", "length", "queue", F.xxhash64("id").alias("turn"))
     queued = running_total(queued, ["queue", "turn", "row", "start"], "length", "place")
