@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.encoding import ByteEncoder
+from ticketlake.llm.encoding import TOGETHER, ByteEncoder
 from ticketlake.llm.words import Texts, hash_ranges, map_batches, sliced, texts_of
 from ticketlake.plans import storage
 
 #: Stretches that a worker remembers, and their bytes; beyond either it starts afresh.
-REMEMBERED, REMEMBERED_BYTES = 400_000, 16 << 20
+REMEMBERED, REMEMBERED_BYTES = 250_000, 16 << 20
+#: Stretches that are aligned at once.
+AT_ONCE = 16_384
 #: Pairs of tokens whose document counts every worker holds; the others are joined.
 FREQUENT = 1_000_000
 SPACE = "▁"  # stands for a space in pieces
@@ -64,94 +66,153 @@ def _token_bytes(lengths: np.ndarray) -> Rows:
     return Rows(start, np.arange(start[-1]))
 
 
-def _starts(lists: list[list[int]]) -> np.ndarray:
-    return np.append(0, np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists))))
+def _find(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of wanted are among the sorted codes, and where."""
+    if not len(codes):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+    return codes[at] == wanted, at
 
 
-def _taken(start: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _taken(start: np.ndarray, which: np.ndarray, many: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Where the entries of the rows `which` lie, and how many each of them has."""
-    many = np.diff(start)[which]
+    many = np.diff(start)[which] if many is None else many
     return np.arange(many.sum()) + np.repeat(start[which] - (np.cumsum(many) - many), many), many
 
 
-class Aligner:
-    """Splits texts into stretches and remembers the tokens, links and groups of each."""
+class PieceEncoder:
+    """A `sentencepiece` model whose pieces don't go on after a space, for many stretches at once."""
 
-    def __init__(self, byte_level: bytes, pieces: bytes, counts: tuple[np.ndarray, ...] | None = None):
+    def __init__(self, model: bytes):
         import sentencepiece
 
-        self.first = ByteEncoder(byte_level).encoding
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("pieces must not go on after a space")
-        self.first_bytes = {i: self.first.decode_single_token_bytes(i) for i in self.first._mergeable_ranks.values()}
-        self.second_bytes = [
-            bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)
-        ]
-        self.lone_space = [self.second.piece_to_id(SPACE)]
+        pieces = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+        self.text = np.frombuffer(b"".join(pieces), np.uint8)
+        self.start = np.append(0, np.cumsum([len(piece) for piece in pieces]))
+        self.lone_space = [self.model.piece_to_id(SPACE)]
+
+    def _ids(self, stretches: list[bytes]) -> list[np.ndarray]:
+        """The model puts a stretch's first space back."""
+        found = self.model.encode([s[1:].decode() for s in stretches], num_threads=1)
+        return [np.array(ids or self.lone_space, np.int64) for ids in found]
+
+    def _bytes_of(self, ids: np.ndarray) -> np.ndarray:
+        return self.text[_taken(self.start, ids)[0]]
+
+    def encode(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Their ids one after the other, the number of ids of each, and whether they give back its bytes."""
+        together, alone = [], []
+        for i, s in enumerate(stretches):
+            (alone if s[-1] == 32 or SPACE.encode() in s else together).append(i)
+        groups = [together[i : i + TOGETHER] for i in range(0, len(together), TOGETHER)]
+        joined = [b"".join([stretches[i] for i in group]) for group in groups]
+        lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        sizes, begins, good = np.zeros(len(stretches), np.int64), np.zeros(len(stretches), np.int64), np.ones(len(stretches), bool)
+        found, done = [], 0
+        for group, text, ids in zip(groups, joined, self._ids(joined)):
+            if self._bytes_of(ids).tobytes() != text:  # the model rewrites something in it
+                alone += group
+                continue
+            stops = np.searchsorted(np.cumsum(np.diff(self.start)[ids]), np.cumsum(lengths[group])) + 1
+            sizes[group] = np.diff(stops, prepend=0)
+            begins[group] = done + stops - sizes[group]
+            found.append(ids)
+            done += len(ids)
+        for i, ids in zip(alone, self._ids([stretches[i] for i in alone])):
+            good[i] = self._bytes_of(ids).tobytes() == stretches[i]
+            sizes[i], begins[i] = len(ids) if good[i] else 0, done
+            found.append(ids)
+            done += len(ids)
+        ids = np.concatenate([np.zeros(0, np.int64), *found])
+        return ids[_taken(np.append(begins, 0), np.arange(len(begins)), sizes)[0]], sizes, good
+
+
+def group_texts(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as text, `a1,a2|b1;a3|b2,b3;`, and where each begins."""
+    side = np.append(2 * a_group, 2 * b_group + 1)
+    order = np.argsort(side, kind="stable")
+    side, ids = side[order], np.append(a, b)[order]
+    digits = np.ones(len(ids), np.int64)
+    while (more := ids >= 10**digits).any():
+        digits += more
+    ends = np.cumsum(digits + 1)
+    text = np.full(ends[-1] if len(ends) else 0, ord(","), np.uint8)
+    last = np.append(side[1:] != side[:-1], True) if len(side) else np.zeros(0, bool)
+    text[ends[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+    for digit in range(int(digits.max()) if len(digits) else 0):
+        some = digits > digit
+        text[ends[some] - 2 - digit] = 48 + ids[some] // 10**digit % 10
+    return text.tobytes(), np.append(0, ends[last & (side % 2 == 1)])
+
+
+class Aligner:
+    """Splits texts into stretches and remembers the tokens, links and groups of each."""
+
+    def __init__(self, byte_level: bytes, pieces: bytes, counts: tuple[np.ndarray, ...] | None = None):
+        self.first = ByteEncoder(byte_level)
+        self.first.special = set()  # strings of special tokens are plain text
+        self.second = PieceEncoder(pieces)
         self.counts = counts
         self._forget()
+        self.a_start = self.b_start = self.link_start = np.zeros(1, np.int64)
 
     def _forget(self) -> None:
-        none = np.zeros(0, np.int64)
+        none = np.zeros(0, np.int32)
         self.slots: dict[int, int] = {}
         self.bytes = 0
-        self.good = np.zeros(0, bool)
-        self.groups: list[str] = []
-        self.n_groups = none
-        # Of each stretch: its tokens with their groups, and its links (token, token, shared bytes).
-        self.a, self.b, self.links = (Rows(np.zeros(1, np.int64), none) for _ in range(3))
-        self.a_group, self.b_group, self.link_a, self.link_b, self.shared = (none for _ in range(5))
-        self.n_best, self.count_sum, self.unknown = none, none, np.zeros(0, bool)
+        self.groups: list[bytes] = []
+        # Of each stretch: whether its tokens give it back, its numbers of groups, tokens and links,
+        # then by the counts of its links: those that are the best, the sum, and whether some are missing.
+        self.good, self.n_groups = np.zeros(0, bool), none
+        self.n_a, self.n_b, self.n_links = none, none, none
+        self.n_best, self.count_sum, self.unknown = none, np.zeros(0, np.int64), np.zeros(0, bool)
+        # Of each token: its id and group; of each link: its ids, its two tokens and the bytes they share.
+        self.a, self.b, self.a_group, self.b_group = none, none, none, none
+        self.pairs, self.link_a, self.link_b, self.shared = np.zeros(0, np.int64), none, none, none
 
     def _add(self, stretches: list[bytes]) -> None:
-        rest = [s[1:].decode() for s in stretches]  # pieces put the first space back
-        a = self.first.encode_ordinary_batch([s.decode() for s in stretches], num_threads=1)
-        b = [ids or self.lone_space for ids in self.second.encode(rest, num_threads=1)]
-        good = np.array([
-            b"".join([self.first_bytes[i] for i in x]) == s == b"".join([self.second_bytes[i] for i in y]) for x, y, s in zip(a, b, stretches)
-        ], bool)
-        a, b = ([ids if fits else [] for ids, fits in zip(lists, good)] for lists in (a, b))
-        a_start, b_start = _starts(a), _starts(b)
-        a_ids, b_ids = (np.array([i for ids in lists for i in ids], np.int64) for lists in (a, b))
-        a_size = np.array([len(self.first_bytes[i]) for i in a_ids.tolist()], np.int64)
-        b_size = np.array([len(self.second_bytes[i]) for i in b_ids.tolist()], np.int64)
-
-        over_a, over_b = _token_bytes(a_size), _token_bytes(b_size)
+        parts = [self._align(stretches[i : i + AT_ONCE]) for i in range(0, len(stretches), AT_ONCE)]
+        for name in parts[0]:
+            old = getattr(self, name)
+            setattr(self, name, np.concatenate([old, *(part[name].astype(old.dtype) for part in parts)]))
+        self.a_start, self.b_start, self.link_start = (np.append(0, np.cumsum(n, dtype=np.int64)) for n in (self.n_a, self.n_b, self.n_links))
+
+    def _align(self, stretches: list[bytes]) -> dict[str, np.ndarray]:
+        b_ids, b_many, good = self.second.encode(stretches)
+        a_ids, a_many = self.first.encode_new(stretches)
+        a_ids, a_many = a_ids[np.repeat(good, a_many)], np.where(good, a_many, 0)
+        a_start, b_start = np.append(0, np.cumsum(a_many)), np.append(0, np.cumsum(b_many))
+
+        over_a, over_b = _token_bytes(self.first.bytes_of[a_ids]), _token_bytes(np.diff(self.second.start)[b_ids])
         link_a, link_b, shared = row_product(over_a, over_b.transposed(int(over_b.start[-1])))
         ends = np.intersect1d(over_a.start[1:], over_b.start[1:], assume_unique=True)
         a_group, b_group = (np.searchsorted(ends, over.start[1:]) for over in (over_a, over_b))
         first_group = np.append(a_group, len(ends))[a_start]
+        text, group_start = group_texts(a_ids, a_group, b_ids, b_group)
+        at = group_start[first_group].tolist()
+        self.groups += [text[i:j] for i, j in zip(at, at[1:])]
 
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        a_ends, b_ends = (np.append(0, np.searchsorted(g, np.arange(len(ends)), "right")).tolist() for g in (a_group, b_group))
-        texts = [f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}" for i, j, k, m in zip(a_ends, a_ends[1:], b_ends, b_ends[1:])]
-        self.groups += [";".join(texts[i:j]) for i, j in zip(first_group[:-1].tolist(), first_group[1:].tolist())]
-
-        link_start = np.searchsorted(link_a, a_start)
-        stretch_of_link = np.repeat(np.arange(len(stretches)), np.diff(link_start))
+        n_links = np.diff(np.searchsorted(link_a, a_start))
+        of = np.repeat(np.arange(len(stretches)), n_links)
         pairs = (a_ids[link_a] << 32) | b_ids[link_b]
+        found = {
+            "good": good, "n_groups": np.diff(first_group), "n_a": a_many, "n_b": b_many, "n_links": n_links,
+            "a": a_ids, "b": b_ids,
+            "a_group": a_group - np.repeat(first_group[:-1], a_many), "b_group": b_group - np.repeat(first_group[:-1], b_many),
+            "pairs": pairs, "link_a": link_a - a_start[of], "link_b": link_b - b_start[of], "shared": shared,
+        }
         if self.counts is not None:
             codes, documents, best = self.counts
-            at = np.minimum(np.searchsorted(codes, pairs), max(len(codes) - 1, 0))
-            known = codes[at] == pairs if len(codes) else np.zeros(len(pairs), bool)
-            at = at[known]
-            of = stretch_of_link[known]
-            self.count_sum = np.append(self.count_sum, np.bincount(of, documents[at], len(stretches)).astype(np.int64))
-            self.n_best = np.append(self.n_best, np.bincount(of, best[at], len(stretches)).astype(np.int64))
-            self.unknown = np.append(self.unknown, np.bincount(stretch_of_link[~known], minlength=len(stretches)) > 0)
-
-        self.good = np.append(self.good, good)
-        self.n_groups = np.append(self.n_groups, np.diff(first_group))
-        for name, start, column in (("a", a_start, a_ids), ("b", b_start, b_ids), ("links", link_start, pairs)):
-            old = getattr(self, name)
-            setattr(self, name, Rows(np.append(old.start, old.start[-1] + start[1:]), np.append(old.column, column)))
-        self.a_group = np.append(self.a_group, a_group - np.repeat(first_group[:-1], np.diff(a_start)))
-        self.b_group = np.append(self.b_group, b_group - np.repeat(first_group[:-1], np.diff(b_start)))
-        self.link_a = np.append(self.link_a, link_a - a_start[stretch_of_link])
-        self.link_b = np.append(self.link_b, link_b - b_start[stretch_of_link])
-        self.shared = np.append(self.shared, shared)
+            known, at = _find(codes, pairs)
+            at, known_of = at[known], of[known]
+            found["count_sum"] = np.bincount(known_of, documents[at], len(stretches))
+            found["n_best"] = np.bincount(known_of, best[at], len(stretches))
+            found["unknown"] = np.bincount(of[~known], minlength=len(stretches)) > 0
+        return found
 
     def stretches(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The remembered entry of each stretch, and the first stretch of each document.
@@ -230,8 +291,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, id_col
         aligner = _aligner(*files)
         for batch in sliced(batches):
             slots, first = aligner.stretches(texts_of(batch["text"]))
-            (a_at, a_many), (b_at, b_many) = _taken(aligner.a.start, slots), _taken(aligner.b.start, slots)
-            link_at, link_many = _taken(aligner.links.start, slots)
+            (a_at, a_many), (b_at, b_many) = _taken(aligner.a_start, slots), _taken(aligner.b_start, slots)
+            link_at, link_many = _taken(aligner.link_start, slots)
             a_first, b_first, link_first = (np.append(0, np.cumsum(many)) for many in (a_many, b_many, link_many))
             a_doc, b_doc, link_doc = a_first[first], b_first[first], link_first[first]
             doc = np.repeat(np.arange(len(first) - 1), np.diff(first))  # of each stretch
@@ -249,8 +310,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, id_col
             yield pa.record_batch(
                 [
                     batch["id"],
-                    _lists(a_doc, aligner.a.column[a_at]),
-                    _lists(b_doc, aligner.b.column[b_at]),
+                    _lists(a_doc, aligner.a[a_at]),
+                    _lists(b_doc, aligner.b[b_at]),
                     _lists(link_doc, link_a, link_b, aligner.shared[link_at], names=["a", "b", "bytes"]),
                     _lists(same_first, same_a - a_doc[same_doc], same_b - b_doc[same_doc], names=["a", "b"]),
                 ],
@@ -275,8 +336,8 @@ def count_links(docs: DataFrame, byte_level_file: str, pieces_file: str, text: s
             entries = len(aligner.good) or 1
             doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
             once = pd.unique(doc * entries + slots)
-            at, many = _taken(aligner.links.start, once % entries)
-            number, found = pd.factorize(aligner.links.column[at])
+            at, many = _taken(aligner.link_start, once % entries)
+            number, found = pd.factorize(aligner.pairs[at])
             in_doc = pd.unique(np.repeat(once // entries, many) * (len(found) or 1) + number)
             added = pd.Series(np.append(documents, np.bincount(in_doc % (len(found) or 1), minlength=len(found))), np.append(pairs, found))
             added = added.groupby(level=0).sum()
@@ -320,23 +381,19 @@ def score_alignments(
             slots, first = aligner.stretches(texts_of(batch["text"]))
             bounds = first.tolist()
             entries = slots.tolist()
-            groups = [";".join([aligner.groups[s] for s in entries[i:j]]) for i, j in zip(bounds, bounds[1:])]
+            groups = [b"".join([aligner.groups[s] for s in entries[i:j]])[:-1] for i, j in zip(bounds, bounds[1:])]
             rare = np.flatnonzero(aligner.unknown[slots])
-            at, many = _taken(aligner.links.start, slots[rare])
-            pairs = aligner.links.column[at]
-            codes = held.value[0]
-            if len(codes):
-                unknown = codes[np.minimum(np.searchsorted(codes, pairs), len(codes) - 1)] != pairs
-            else:
-                unknown = np.ones(len(pairs), bool)
+            at, many = _taken(aligner.link_start, slots[rare])
+            pairs = aligner.pairs[at]
+            unknown = ~_find(held.value[0], pairs)[0]
             doc = np.repeat(np.searchsorted(first, rare, "right") - 1, many)[unknown]
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(first))), pa.int32()), pa.array(pairs[unknown]))
             numbers = (
-                np.diff(aligner.a.start)[slots], np.diff(aligner.b.start)[slots], aligner.n_groups[slots], np.diff(aligner.links.start)[slots],
+                aligner.n_a[slots], aligner.n_b[slots], aligner.n_groups[slots], aligner.n_links[slots],
                 aligner.n_best[slots], aligner.count_sum[slots],
             )
             yield pa.record_batch(
-                [batch["row"], batch["id"], pa.array(groups, pa.string()), lists, *(pa.array(_sums(n, first), pa.int64()) for n in numbers)],
+                [batch["row"], batch["id"], pa.array(groups, pa.binary()).cast(pa.string()), lists, *(pa.array(_sums(n, first), pa.int64()) for n in numbers)],
                 ["row", "id", "groups", "rare", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"],
             )
 
