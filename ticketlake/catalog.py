@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketlake.config import DEFAULT_POLICY
 from ticketlake.operators import cleaning, kb, keywords
 from ticketlake.operators.dedup import first_lines
-from ticketlake.plans import reports, service_levels, storage
+from ticketlake.plans import departments, digest, replacement, reports, service_levels, storage, triage
 from ticketlake.plans.tables import CleanTables
 from ticketlake.sources.exports import read_raw_table, ticket_export_lines
 
@@ -424,6 +424,56 @@ def kb_deflection_estimate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return service_levels.kb_deflection_estimate(t.kept_lines, t.kb_keywords)
 
 
+# ---------------------------------------------------------------- departments over time
+
+
+def _history(spark: SparkSession, raw_dir: str) -> tuple[CleanTables, DataFrame]:
+    """The cleaned tables, and the stored department periods of all users."""
+    t = _tables(spark, raw_dir)
+    periods = departments.user_department_history(read_raw_table(spark, raw_dir, "user_exports_raw"), t.departments)
+    return t, storage.stored(periods, "user_department_history")
+
+
+def user_department_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _history(spark, raw_dir)[1]
+
+
+def department_volume_as_opened(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t, history = _history(spark, raw_dir)
+    return departments.department_volume_as_opened(t.kept_lines, t.users, history)
+
+
+def reporter_department_moves(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t, history = _history(spark, raw_dir)
+    return departments.reporter_department_moves(t.kept_lines, t.users, history)
+
+
+# ---------------------------------------------------------------- planning and triage
+
+
+def asset_replacement_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _tables(spark, raw_dir)
+    return replacement.asset_replacement_plan(t, read_raw_table(spark, raw_dir, "device_prices"))
+
+
+def ticket_article_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _tables(spark, raw_dir)
+    still_open = t.kept_lines.where(F.col("status") == t.policy.open_status)
+    return triage.ticket_article_suggestions(still_open, t.kb_articles_loadable, t.kb_keywords)
+
+
+def sla_breach_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return triage.sla_breach_risk(_tables(spark, raw_dir))
+
+
+def weekly_digest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the digest of all weeks and writes the latest one as a Markdown file beside it."""
+    t = _tables(spark, raw_dir).with_stored_tickets()
+    weeks = storage.stored(digest.weekly_digest(t), "weekly_digest")
+    digest.write_latest_week(weeks, storage.new_run_dir(spark, "weekly_report"))
+    return weeks
+
+
 # ---------------------------------------------------------------- warehouse jobs
 
 # Statement run by the ad hoc SQL job when none is given: demand per department and category.

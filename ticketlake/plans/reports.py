@@ -156,35 +156,29 @@ def kb_gaps(t: CleanTables, limit: int | None = None) -> DataFrame:
     return out if limit is None else out.limit(limit)
 
 
-def ticket_count_per_tag(t: CleanTables) -> DataFrame:
-    return t.kept_lines.groupBy(F.col("raw_asset_tag").alias("asset_tag")).agg(
-        F.count(F.lit(1)).alias("ticket_count")
-    )
+def ticket_count_per_tag(t: CleanTables, *measures: Column) -> DataFrame:
+    """Tickets per raw asset tag, with other measures of them."""
+    return t.kept_lines.groupBy(F.col("raw_asset_tag").alias("asset_tag")).agg(F.count(F.lit(1)).alias("ticket_count"), *measures)
 
 
-def assets_near_eol(t: CleanTables, min_age: float = 3, limit: int = 25) -> DataFrame:
-    """Old or non-compliant assets ranked by ticket load, then age."""
+def assets_due(t: CleanTables, min_age: float, *measures: Column) -> DataFrame:
+    """Old or non-compliant assets with their ticket_count and other measures of their tickets (null without any)."""
     a = t.assets.filter(
         (F.col("age_years") >= F.lit(min_age))
         | (F.col("compliance_status") == F.lit(t.policy.non_compliant_status))
     )
-    return (
-        a.join(ticket_count_per_tag(t), "asset_tag", "left")
-        .select(
-            "asset_id",
-            "asset_tag",
-            "model",
-            "asset_type",
-            "age_years",
-            "warranty_end",
-            "compliance_status",
-            F.coalesce(F.col("ticket_count"), F.lit(0)).cast("long").alias("ticket_count"),
-        )
-        .orderBy(
-            F.col("ticket_count").desc(), F.col("age_years").desc_nulls_last(), "asset_id"
-        )
-        .limit(limit)
-    )
+    return a.join(ticket_count_per_tag(t, *measures), "asset_tag", "left").withColumn("ticket_count", F.coalesce("ticket_count", F.lit(0)).cast("long"))
+
+
+def most_due_first() -> list[Column]:
+    """Assets by ticket load, then age."""
+    return [F.col("ticket_count").desc(), F.col("age_years").desc_nulls_last(), F.col("asset_id").asc()]
+
+
+def assets_near_eol(t: CleanTables, min_age: float = 3, limit: int = 25) -> DataFrame:
+    """Old or non-compliant assets ranked by ticket load, then age."""
+    columns = ["asset_id", "asset_tag", "model", "asset_type", "age_years", "warranty_end", "compliance_status", "ticket_count"]
+    return assets_due(t, min_age).select(columns).orderBy(*most_due_first()).limit(limit)
 
 
 def daily_volume(t: CleanTables) -> DataFrame:

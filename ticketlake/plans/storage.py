@@ -53,6 +53,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as one file to any storage that Spark can reach, replacing a file of that name."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
 def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What read() gives, or None if nothing was written there yet. Any other error is raised."""
     try:

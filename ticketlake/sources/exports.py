@@ -76,6 +76,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("value", _S),
         ]
     ),
+    "user_exports_raw": T.StructType(
+        [
+            T.StructField("src_line", T.LongType()),
+            T.StructField("exported_on", T.DateType()),
+            T.StructField("user_id", _S),
+            T.StructField("dept_id", _S),
+        ]
+    ),
+    "device_prices": T.StructType([T.StructField("model", _S), T.StructField("price", T.LongType())]),
     "kb_articles_raw": T.StructType(
         [
             T.StructField("src_line", T.LongType()),
