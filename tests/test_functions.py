@@ -116,6 +116,32 @@ def test_keywords_match_whole_words_in_dictionary_order(spark):
     assert got == [_brute_force_keywords(x, d.keywords) for x in texts]
 
 
+def test_phrases_and_symbols_in_keywords(spark):
+    # Made-up keywords with spaces and symbols, some of which overlap.
+    kws = ["vpn client", "client", "c++", ".net", "vpn client down", "wi-fi", "&&", "a b", "b a", "c+", "no-break"]
+    d = KeywordDictionary(tuple((k, "Any") for k in kws))
+    texts = [
+        "The VPN client down again", "vpn  client", "my-vpn client", "vpn clients", "xvpn client", "C++ and .NET", "c++11", "asp.net", "x .net",
+        "Wi-Fi", "wi-fi-fi", "a b a b", "x && y", "x&&y", "&&", "&&&", "c+", "no-break", "", "vpn\nclient", "c++.net",
+    ]
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    assert [r[0] for r in df.select(extract_keywords(d, F.col("t"))).collect()] == [_brute_force_keywords(x, kws) for x in texts]
+
+
+def test_thousands_of_phrases(spark):
+    """Phrases are looked up like words, so their number hardly matters."""
+    table = spark.range(6000).selectExpr("concat('word', id, ' phrase') AS keyword", "'Many' AS category", "int(id) AS precedence")
+    d = KeywordDictionary.from_table(table)
+    df = spark.range(20_000).selectExpr("concat('some text before word', id, ' phrase and after it') AS t")
+    assert df.select(F.explode(extract_keywords(d, F.col("t")))).count() == 6000
+
+
+def test_category_hints_equal_the_keyword_but_for_upper_case(spark):
+    d = KeywordDictionary.from_table(spark.createDataFrame([("sap", "Application", 1)], "keyword string, category string, precedence int"))
+    df = spark.createDataFrame([("ſap",), (" SAP\t",), ("sap x",)], "raw string")
+    assert [r[0] for r in df.select(classify_category(d, F.col("raw"), F.array().cast("array<string>"))).collect()] == ["Uncategorized", "Application", "Uncategorized"]
+
+
 def test_category_precedence(spark):
     d = DICTIONARY
     df = spark.createDataFrame(
