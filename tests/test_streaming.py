@@ -99,6 +99,33 @@ def test_store_is_independent_of_batch_split_and_order(spark, setup):
     assert ids.count() == ids.distinct().count()
 
 
+def test_newest_line_wins_and_small_batches_rewrite_few_buckets(spark, setup, tmp_path):
+    """Lines made up for this test: (src_line, ticket, hour of the change, description)."""
+    raw, t, users, assets = setup
+
+    def batch(*lines):
+        base = dict.fromkeys(raw.tickets.columns, "") | {"opened_at": "2026-05-01 08:00:00", "status": "Open", "priority": "Low"}
+        rows = [base | {"src_line": n, "ticket_id": i, "updated_at": dt.datetime(2026, 5, 1, hour), "short_description": text} for n, i, hour, text in lines]
+        return spark.createDataFrame([tuple(r[c] for c in raw.tickets.columns) for r in rows], raw.tickets.schema)
+
+    store = TicketStore(spark, str(tmp_path), users, assets, t.dictionary, POLICY, buckets=16)
+    texts = lambda: {r["ticket_id"]: r["short_description"] for r in store.current().collect()}
+    assert texts() == {}
+    many = [(100 + i, f"M{i}", 9, "many") for i in range(60)]
+    store.apply(batch((1, "A", 9, "first"), (2, "B", 9, "kept"), *many), "one")
+    before = store._newest_commit()[1]
+    store.apply(batch((3, "A", 11, "newest"), (4, "A", 10, "between")), "two")
+    after = store._newest_commit()[1]
+    assert sum(x != y for x, y in zip(before, after)) == 1 and None not in before
+    store.apply(batch((5, "A", 8, "late"), (6, "C", 9, "tie, smaller line"), (7, "C", 9, "tie, greater line")), "three")
+    assert {k: v for k, v in texts().items() if k < "M"} == {"A": "newest", "B": "kept", "C": "tie, greater line"}
+    store.apply(batch((8, "B", 12, " ")), "four")  # a blank description is no valid ticket
+    assert "B" not in texts() and len(texts()) == 62
+    store.apply(batch((9, "B", 13, "valid again")), "five")
+    assert not store.apply(batch((10, "B", 14, "never seen")), "five")
+    assert texts()["B"] == "valid again"
+
+
 def test_only_a_missing_folder_counts_as_no_data(spark, tmp_path):
     from ticketlake.plans import storage
 
