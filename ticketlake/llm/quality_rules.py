@@ -26,9 +26,11 @@ SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 WINDOW = 5
 
 #: Measures per document, with the least distance from the upper quartile that is unusual anywhere.
-FENCED = {"symbols_per_word": 0.1, "dup_line_share": 0.3}
+FENCED = {"symbols_per_word": 0.1, "dup_line_share": 0.3, "chars_per_word": 1.0}
+#: Texts with fewer words don't tell how long their words usually are.
+ENOUGH_WORDS = 50
 #: Interquartile ranges between the upper quartile and the fence.
-REACH = 3.0
+REACH = 5.0
 ACCURACY = 1000
 
 
@@ -39,6 +41,8 @@ def _per_text(flags: np.ndarray, texts: Texts) -> np.ndarray:
 
 def _later_equal_lines(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Lines with a word per document, and those equal to an earlier line of their document."""
+    if not len(texts.data):
+        return np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     starts = np.union1d(np.flatnonzero(texts.data == 10) + 1, texts.bounds[:-1])
     starts = starts[starts < len(texts.data)]
     ends = np.append(starts[1:], len(texts.data))
@@ -76,13 +80,14 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """Per row of docs: its id, groups and measures, base_failed, failed_rule and kept.
+    """Per row of docs: its id and measures, base_failed, kept, its groups and failed_rule.
 
     Words are runs of bytes other than ASCII white space; word_chars counts their code
     points, n_dup_lines the lines with a word that equal an earlier line, n_repeat_words
     the words in 5-word windows that occur twice or more in the text. base_failed: fewer
     than 10 words, or over 20 % of them in repeated windows. failed_rule names the first
-    adaptive rule that a text breaks, if any.
+    adaptive rule that a text breaks, if any: more symbols per word, a larger share of repeated
+    lines or longer words than is usual for its groups.
 
     Null and empty texts have no words and fail the base rule. A null language or source
     is a group like others. Repeated rows and null ids keep their rows. Columns of docs
@@ -106,6 +111,7 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         base_failed.alias("base_failed"),
         (F.col("n_symbols") / F.greatest("n_words", F.lit(1))).alias("symbols_per_word"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"),
+        F.when(F.col("n_words") >= ENOUGH_WORDS, F.col("word_chars") / F.col("n_words")).alias("chars_per_word"),
     )
 
     sketches = rows.where(~F.col("base_failed")).groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(
@@ -124,9 +130,9 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     failed_rule = F.coalesce(*(F.when(F.col(m) > F.col(f"max_{m}"), m) for m in FENCED))
     return rows.join(fences, same_group, "left").select(
         F.col("id").alias(id_column),
-        *(F.col(k).alias(g) for g, k in zip(groups, keys)),
         *names[:-1],
         "base_failed",
-        failed_rule.alias("failed_rule"),
         (~F.col("base_failed") & failed_rule.isNull()).alias("kept"),
+        *(F.col(k).alias(g) for g, k in zip(groups, keys)),
+        failed_rule.alias("failed_rule"),
     )
