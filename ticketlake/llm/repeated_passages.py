@@ -39,15 +39,12 @@ PART = 8
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-_powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64))}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        powers = np.full(1 << (n - 1).bit_length(), base, np.uint64)
-        powers[0] = 1
-        _powers[base] = np.multiply.accumulate(powers)
-    return _powers[base][:n]
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
 class Substrings:
@@ -182,6 +179,7 @@ def _cut(whole_characters: bool):
             kept.append(data[~gone].tobytes())
             n_removed.append(int(gone.sum()))
             n_spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
     return cut

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Words beyond this many bytes are hashed one at a time.
 LONG_WORD = 1024
 
@@ -40,9 +40,17 @@ def share_library(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """mapInArrow, with workers that find this library."""
+    """mapInArrow, with workers that find this library and give back their memory after each task.
+
+    Spark keeps its workers for later tasks, and Arrow keeps what it no longer uses.
+    """
     share_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(task, schema)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
