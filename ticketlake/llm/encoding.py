@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 
-from ticketlake.llm.words import WHITE, Texts, find_words, hash_ranges
+from ticketlake.llm.words import WHITE, Texts, find_words, hash_ranges, kept
 
 #: Remembered stretches per worker; beyond it the memory starts afresh, which bounds it.
 REMEMBERED = 1_000_000
@@ -29,7 +28,7 @@ class StretchEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.hashes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in order of hashes
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
@@ -46,8 +45,11 @@ class StretchEncoder:
         which, distinct = pd.factorize(hash_ranges(texts.data, start, end))
         if len(self.slots) > REMEMBERED:
             self._forget()
-        keys = distinct.tolist()
-        slots = np.array([self.slots.get(k, -1) for k in keys], np.int64)
+        at = np.searchsorted(self.hashes, distinct)
+        slots = np.full(len(distinct), -1, np.int64)
+        known = np.flatnonzero(at < len(self.hashes))
+        known = known[self.hashes[at[known]] == distinct[known]]
+        slots[known] = self.slots[at[known]]
         new = np.flatnonzero(slots < 0)
         if len(new):
             example = np.zeros(len(distinct), np.int64)
@@ -57,7 +59,9 @@ class StretchEncoder:
                 [raw[s:e] for s, e in zip(start[example[new]].tolist(), end[example[new]].tolist())]
             )
             slots[new] = len(self.slots) + np.arange(len(new))
-            self.slots.update(zip((keys[i] for i in new.tolist()), slots[new].tolist()))
+            order = new[np.argsort(distinct[new])]
+            self.hashes = np.insert(self.hashes, at[order], distinct[order])
+            self.slots = np.insert(self.slots, at[order], slots[order])
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return slots[which]
@@ -202,7 +206,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
 def encoder(kind: type[StretchEncoder], definition: bytes) -> StretchEncoder:
-    """One encoder per worker process, so later tasks find what earlier ones encoded."""
-    return kind(definition)
+    """One encoder per worker process, so that later tasks find what earlier ones encoded."""
+    return kept(kind, definition)

@@ -36,6 +36,8 @@ LENGTH = 100
 #: Strings have this many short windows, of LENGTH - WINDOWS + 1 bytes. A power of two.
 WINDOWS = 64
 PART = 8
+#: Bytes of text whose strings are hashed at once; each takes over a hundred bytes of memory.
+SLICE = 1 << 20
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -95,7 +97,7 @@ def copied_strings(docs: DataFrame, text: str) -> DataFrame:
     """Strings that start earlier too, as stretches (start, many) of the rows (_id, _digest) of docs."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SLICE):
             doc, start, many, anchor, ahead, content = runs_of(texts_of(batch["text"]))
             doc = pa.array(doc)
             yield pa.record_batch(
@@ -105,7 +107,7 @@ def copied_strings(docs: DataFrame, text: str) -> DataFrame:
 
     def parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         """The strings of each run in parts of size, counted from the anchor so that copies are split alike."""
-        for batch in sliced(batches, text):
+        for batch in sliced(batches, text, SLICE):
             texts = texts_of(batch[text])
             substrings = Substrings(texts.data)
             run = batch["_runs"].flatten()

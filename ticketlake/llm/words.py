@@ -39,14 +39,34 @@ def share_library(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", here)
 
 
+_kept: dict[str, dict] = {}
+
+
+def _forget_other_kinds(kind: str) -> None:
+    for other in _kept.keys() - {kind}:
+        del _kept[other]
+    _kept.setdefault(kind, {})
+
+
+def kept(build: Callable[..., object], *arguments: object) -> object:
+    """What build makes of the arguments, made once for all tasks of this kind in a row on this worker."""
+    made = next(iter(_kept.values()), {})
+    key = (build, *arguments)
+    if key not in made:
+        made[key] = build(*arguments)
+    return made[key]
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """mapInArrow, with workers that find this library and give back their memory after each task.
 
     Spark keeps its workers for later tasks, and Arrow keeps what it no longer uses.
     """
     share_library(df.sparkSession)
+    kind = getattr(function, "func", function).__qualname__
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_other_kinds(kind)
         yield from function(batches)
         pa.default_memory_pool().release_unused()
 
@@ -97,15 +117,15 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(whole[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text; a longer text has a batch of its own."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about size bytes of text; a longer text has a batch of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         ends = texts_of(batch.column(column)).bounds[1:]
         row, done = 0, 0
         while row < batch.num_rows:
-            upto = max(row + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            upto = max(row + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(row, upto - row)
             row, done = upto, int(ends[upto - 1])
 
