@@ -187,8 +187,8 @@ def _cut(whole_characters: bool):
     return cut
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
-    """The rows of docs with a column `cut`: kept (the bytes that stay), n_removed, n_spans.
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", whole_characters: bool = False, out: str = "cut") -> DataFrame:
+    """The rows of docs with a column out: kept (the bytes that stay), n_removed, n_spans.
 
     "Earlier" means a smaller id, or the same id and an earlier start; what counts is the
     input, not what is left of it. whole_characters: remove a character only if all its
@@ -196,13 +196,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     A null text is empty, and texts under LENGTH bytes lose nothing. A null id is smaller
     than others. Rows with one id count as one document: equal rows don't remove each
-    other. docs is read twice and may have any other columns.
+    other. docs is read twice and may have any other columns; one named out is replaced.
     """
     share_library(docs.sparkSession)
-    keys = {"_id": F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))), "_digest": F.hash(F.col(text))}
-    keyed = docs.withColumns(keys)
-    copies = copied_strings(keyed, text).groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
+    names = {name: f"_column_{i}" for i, name in enumerate(docs.columns)}
+    content = names[text]
+    keys = {"_id": F.coalesce(F.col(names[id_column]).cast("long"), F.lit(-(1 << 63))), "_digest": F.hash(F.col(content))}
+    keyed = docs.toDF(*names.values()).withColumns(keys)
+    copies = copied_strings(keyed, content).groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
         F.collect_list(F.struct("start", "many")).alias("_copies")
     )
-    cut: Column = _cut(whole_characters)(F.col(text), F.col("_copies"))
-    return keyed.join(copies, ["_id", "_digest"], "left").select(*docs.columns, cut.alias("cut"))
+    cut: Column = _cut(whole_characters)(F.col(content), F.col("_copies"))
+    return keyed.join(copies, ["_id", "_digest"], "left").select(
+        *(F.col(now).alias(name) for name, now in names.items() if name != out), cut.alias(out)
+    )
