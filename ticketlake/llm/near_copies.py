@@ -1,15 +1,16 @@
 """Groups of documents whose sets of word shingles have a Jaccard similarity of a threshold or more.
 
-Multiple-global-order filtering: under any order of all shingles, two similar sets tend to
-begin alike. A filter takes TOGETHER of ORDERS random orders and passes the pairs whose prefix,
-the first shingle, agrees under every one of them; intersecting them keeps out sets that merely
-share a common passage. A pair at the threshold passes none of FILTERS such filters with a
-probability of about 5e-6, more similar ones with less. Candidates are verified on whole texts.
-
-Texts with equal sets form one class. The classes that pass a filter together are compared with
-one of them first, and what that links need not be compared again. After a few such rounds all
-pairs that are still in different components are compared, so that no link between components is
-lost, while large groups of copies take work in proportion to their size.
+Multiple-global-order filtering: sort every set by one order of all shingles, rare ones first. Two
+similar sets then share a shingle within their prefixes, whose length follows from the threshold.
+That holds under each of ORDERS orders, so a pair that does not meet under every one is no link.
+All filters are exact: no link is lost at any threshold.
+
+Texts with equal sets form one class. Classes that meet at a shingle form a group, and each is
+compared with the group's centre, the class that meets most others. Two classes that both link to
+the centre need no comparison. Of any other two that link, one differs from the centre by more than
+the threshold allows, so they must share over half of what the other one changed against the centre.
+Prefixes of these differences find such pairs, and a large group of copies takes work in proportion
+to its size instead of its square.
 """
 
 from __future__ import annotations
@@ -31,11 +32,10 @@ from ticketlake.operators.components import connected_components
 from ticketlake.plans import storage
 
 SHINGLE = 4
-ORDERS, TOGETHER, FILTERS = 128, 8, 64
-#: Rounds in which each group of candidates is compared with one of its classes only.
-PIVOTS = 3
-_ORDERS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
-_FILTERS = np.array([np.random.default_rng(f).choice(ORDERS, TOGETHER, replace=False) for f in range(FILTERS)])
+ORDERS = 3
+#: Most shingles whose frequency is sent to all tasks. It decides how good the orders are, not the result.
+COMMON = 1 << 20
+_SALTS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndar
         for k in range(size - 1):
             at = words.first[short] + k
             there = at < words.first[short + 1]
-            whole[there] = mix(whole[there] * _ORDERS[0] + hashes[at[there]])
+            whole[there] = mix(whole[there] * _SALTS[0] + hashes[at[there]])
         shingles, doc = np.concatenate([shingles, whole]), np.concatenate([doc, short])
         order = np.argsort(doc, kind="stable")
         shingles, doc = shingles[order], doc[order]
@@ -63,46 +63,84 @@ def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndar
     return shingles[new], doc[new]
 
 
-def _first_shingles(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One key per filter for each set; sets begin at first."""
-    least = np.stack([np.minimum.reduceat(shingles * order, first) for order in _ORDERS], axis=1)
-    keys = np.tile(np.arange(FILTERS, dtype=np.uint64), (len(first), 1))
-    for k in range(TOGETHER):
-        keys = mix(keys * _ORDERS[0] + least[:, _FILTERS[:, k]])
-    return keys
+def frequency_levels(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of all texts, in order of their hash, and a level for each that grows with its frequency."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            found, n = np.unique(shingle_sets(texts_of(batch["text"]), words)[0], return_counts=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    counts = map_batches(docs.select("text"), count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    levels = storage.stored(counts.where("n > 1").select("shingle", F.floor(4 * F.log2("n")).cast("smallint").alias("level")), "near_copies")
+    sizes = levels.groupBy("level").count().toPandas().sort_values("level", ascending=False)  # one row per level
+    sent = sizes["level"][sizes["count"].cumsum() <= COMMON]
+    common = levels.where(F.col("level") >= int(sent.min() if len(sent) else 1 << 14)).toArrow()
+    shingles, level = common["shingle"].to_numpy().view(np.uint64), common["level"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], level[order]
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, level: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles, its class, and its prefix under every order."""
     for batch in sliced(batches):
         shingles, doc = shingle_sets(texts_of(batch["text"]), words)
         size = np.bincount(doc, minlength=batch.num_rows)
-        some = np.flatnonzero(size)
-        keys = np.zeros((batch.num_rows, FILTERS), np.int64)
+        first = np.cumsum(size) - size
         content = np.zeros(batch.num_rows, np.int64)
-        if len(some):
-            first = (np.cumsum(size) - size)[some]
-            keys[some] = _first_shingles(shingles, first).view(np.int64)
-            content[some] = mix(np.add.reduceat(mix(shingles), first)).view(np.int64)
-        ends = np.arange(batch.num_rows + 1, dtype=np.int32) * FILTERS
+        content[size > 0] = mix(np.add.reduceat(mix(shingles), first[size > 0])).view(np.int64) if len(doc) else 0
+        frequency = np.zeros(len(shingles), np.int16)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+            frequency = np.where(common[at] == shingles, level[at], frequency)
+        length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+        in_prefix = np.arange(len(doc)) - first[doc] < length[doc]
+        ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+        prefixes = [
+            pa.ListArray.from_arrays(ends, pa.array(shingles[np.lexsort((mix(shingles * salt), frequency, doc))][in_prefix].view(np.int64))) for salt in _SALTS
+        ]
         yield pa.record_batch(
-            [batch["id"], batch["digest"], pa.array(size), pa.array(content), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-            ["id", "digest", "n_shingles", "class", "keys"],
+            [batch["id"], batch["digest"], pa.array(size), pa.array(content), *prefixes],
+            ["id", "digest", "n_shingles", "class", *(f"prefix_{k}" for k in range(ORDERS))],
         )
 
 
-def _similar(percent: int, words: int):
-    @arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for part in sliced([pa.record_batch([a, b], ["text", "other"])]):
-            (left, left_of), (right, right_of) = (shingle_sets(texts_of(part[c]), words) for c in ("text", "other"))
-            both = np.concatenate([mix(s + mix(d.astype(np.uint64))) for s, d in ((left, left_of), (right, right_of))])
-            shared = pd.Series(both).duplicated().to_numpy()[len(left) :]
-            size, other, common = (np.bincount(d, minlength=part.num_rows) for d in (left_of, right_of, right_of[shared]))
-            found.append(pa.array(100 * common >= percent * (size + other - common)))
-        return pa.concat_arrays([pa.array([], pa.bool_()), *found])
+def _differences(centre: pa.Array, text: pa.Array, percent: int, words: int) -> pa.StructArray:
+    """Whether each text links to its centre, and prefixes of what it changed against the centre.
 
-    return similar
+    With d changes in a text of n shingles, and m shingles in the centre, let c = (100 - percent) /
+    (100 + percent). Sets of sizes n and n' link if they differ in at most c (n + n') shingles. So a text
+    that links to another one shares at least d - c (n + n') changes with it, and more than
+    (d + c (m - n)) / 2 if the other one does not link to the centre. The first bound gives the
+    length of changes, both give that of "narrow". Shingles that the centre lacks come first.
+    """
+    (old, old_of), (new, new_of) = (shingle_sets(texts_of(c), words) for c in (centre, text))
+    rows = len(text)
+    m, n = np.bincount(old_of, minlength=rows), np.bincount(new_of, minlength=rows)
+    shingles, row = np.concatenate([new, old]), np.concatenate([new_of, old_of])
+    changed = ~pd.Series(mix(shingles + mix(row.astype(np.uint64)))).duplicated(keep=False).to_numpy()
+    removed = np.arange(len(row)) >= len(new)
+    shingles, row, removed = shingles[changed], row[changed], removed[changed]
+    order = np.lexsort((mix(shingles), removed, row))
+    shingles, row = shingles[order], row[order]
+    d = np.bincount(row, minlength=rows)
+    less, more = 100 - percent, 100 + percent
+    linked = more * d <= less * (m + n)
+    wide = np.minimum(d, less * (n + 100 * n // percent) // more + 1)
+    narrow = np.minimum(wide, d - (more * d + less * (m - n)) // (2 * more))
+    length = np.where(linked, narrow, wide)
+    kept = np.arange(len(row)) - (np.cumsum(d) - d)[row] < length[row]
+    changes = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(shingles[kept].view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(linked), pa.array(narrow, pa.int32()), changes], ["linked", "narrow", "changes"])
+
+
+def _compare(percent: int, words: int):
+    @arrow_udf("linked boolean, narrow int, changes array<bigint>")
+    def compare(centre: pa.Array, text: pa.Array) -> pa.Array:
+        parts = sliced([pa.record_batch([text, centre], ["text", "centre"])])
+        return pa.concat_arrays([_differences(part["centre"], part["text"], percent, words) for part in parts])
+
+    return compare
 
 
 def near_copies(docs: DataFrame, percent: int = 85, words: int = SHINGLE, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,42 +162,46 @@ def near_copies(docs: DataFrame, percent: int = 85, words: int = SHINGLE, id_col
 
     plain = docs.select(F.col(id_column).alias("id"), F.hash(F.col(text)).alias("digest"), F.col(text).alias("text"))
     id_type = plain.schema["id"].dataType.simpleString()
+    common, level = frequency_levels(plain, words)
+    prefixes = [f"prefix_{k}" for k in range(ORDERS)]
     rows = stored(
-        map_batches(plain, partial(_signatures, words=words), f"id {id_type}, digest int, n_shingles bigint, class bigint, keys array<bigint>"), "signatures"
+        map_batches(
+            plain, partial(_signatures, words=words, percent=percent, common=common, level=level),
+            f"id {id_type}, digest int, n_shingles bigint, class bigint, " + ", ".join(f"{p} array<bigint>" for p in prefixes),
+        ),
+        "signatures",
     )
-    classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct("id", "digest", "n_shingles", "keys")).alias("one"))
-    passed = classes.select("class", "one.n_shingles", F.explode("one.keys").alias("key"))
-    together = passed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = stored(passed.join(together, "key"), "groups")
+    classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct("id", "digest", "n_shingles", *prefixes)).alias("one"))
+    met = classes.select("class", F.explode("one.prefix_0").alias("key"))
+    sizes = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = stored(met.join(sizes, "key"), "groups")
 
-    chosen = classes.join(groups.select("class").distinct(), "class").select("class", "one.id", "one.digest")
+    chosen = classes.join(groups.select("class").distinct(), "class").select("class", "one.*")
     own = [plain["id"].eqNullSafe(chosen["id"]), plain["digest"] == chosen["digest"]]
-    texts = stored(plain.join(chosen, own).select("class", "text").dropDuplicates(["class"]), "texts")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        a, b = (texts.select(F.col("class").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-        checked = pairs.join(a, "a").join(b, "b").select("a", "b", _similar(percent, words)("text_a", "text_b").alias("linked"))
-        return stored(checked.where("linked").select("a", "b"), name)
-
-    sizes_fit = F.lit(100) * F.least("n_shingles", "n_other") >= F.lit(percent) * F.greatest("n_shingles", "n_other")
-    part_of = spark.createDataFrame([], "node bigint, component bigint")
-    found = spark.createDataFrame([], "a bigint, b bigint")
-    for step in range(PIVOTS + 1):
-        labelled = groups.join(part_of.withColumnRenamed("node", "class"), "class", "left").select(
-            "key", "class", "n_shingles", F.coalesce("component", "class").alias("part")
-        )
-        split = labelled.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most").select("key")
-        opened = stored(labelled.join(split, "key"), f"open_groups_{step}")
-        other = opened.select("key", F.col("class").alias("b"), F.col("n_shingles").alias("n_other"), F.col("part").alias("other_part"))
-        if step < PIVOTS:  # one class per group, mostly the same for groups that overlap
-            one = F.struct("b", "n_other", "other_part")
-            other = other.groupBy("key").agg(F.min_by(one, F.xxhash64("b", F.lit(step))).alias("one")).select("key", "one.*")
-        pairs = opened.withColumnRenamed("class", "a").join(other, "key").where((F.col("part") != F.col("other_part")) & sizes_fit)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = links(pairs, f"links_{step}")
-        found = found.unionAll(new)
-        if not new.isEmpty():
-            part_of = connected_components(found, "near_copies")
+    texts = stored(plain.join(chosen, own).select("class", "n_shingles", *prefixes[1:], "text").dropDuplicates(["class"]), "texts")
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        """Add both texts to pairs (a, b), and whether they can link: they meet under the other orders, and their sizes fit."""
+        a, b = (texts.select(*(F.col(c).alias(f"{c}_{side}" if c != "class" else side) for c in texts.columns)) for side in "ab")
+        fit = F.lit(100) * F.least("n_shingles_a", "n_shingles_b") >= F.lit(percent) * F.greatest("n_shingles_a", "n_shingles_b")
+        for p in prefixes[1:]:
+            fit &= F.arrays_overlap(f"{p}_a", f"{p}_b")
+        return pairs.join(a, "a").join(b, "b").withColumn("can_link", fit)
+
+    compare = _compare(percent, words)("text_a", "text_b")
+    meetings = groups.groupBy("class").agg(F.sum("n").alias("meetings"))
+    centres = groups.join(meetings, "class").groupBy("key").agg(F.max(F.struct("meetings", "class"))["class"].alias("a"))
+    spokes = groups.join(centres, "key").where("class != a").groupBy("a", F.col("class").alias("b")).agg(F.max("n").alias("n"))
+    # in a group of two there is no third class to find by way of the centre
+    compared = stored(with_texts(spokes).where("n > 2 OR can_link").select("a", "b", compare.alias("found")).select("a", "b", "found.*"), "compared")
+
+    changes = compared.select(F.col("a").alias("centre"), "b", "linked", "narrow", F.posexplode("changes").alias("at", "change"))
+    apart = changes.where("NOT linked").select("centre", "change", F.col("b").alias("a"), (F.col("at") < F.col("narrow")).alias("is_narrow"))
+    others = changes.where("at < narrow").select("centre", "change", "b", "linked")
+    pairs = apart.join(others, ["centre", "change"]).where("linked AND a != b OR is_narrow AND a < b")
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    checked = stored(with_texts(pairs).where("can_link").select("a", "b", compare["linked"].alias("linked")), "checked")
+    part_of = connected_components(compared.where("linked").select("a", "b").unionAll(checked.where("linked").select("a", "b")), "near_copies")
 
     labelled_rows = rows.join(part_of.withColumnRenamed("node", "class"), "class", "left").select(
         "id", "n_shingles", F.coalesce("component", "class").alias("part")
