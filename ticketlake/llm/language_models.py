@@ -16,8 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,16 @@ def ngram_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return ngrams[begins], doc[begins], np.diff(np.append(begins, len(ngrams))), np.diff(words.first)
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values between each two ends as one binary value."""
+    at, data = pa.py_buffer(ends.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, at, data]).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def common_ngrams(source: DataFrame) -> np.ndarray:
     """N-grams that several documents close to each other have, in order; the most frequent ones if they are many."""
 
@@ -81,7 +91,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     id_arrow = to_arrow_type(id_type)
     good = judged(labels, id_column).where("good").select(F.col("id").alias("good_id"))
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    source = source.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select("id", "text", F.col("good_id").isNotNull().alias("good"))
+    source = source.join(good, F.col("id") == F.col("good_id"), "left").select("id", "text", F.col("good_id").isNotNull().alias("good"))
     common = common_ngrams(docs.select(F.col(text).alias("text")))
 
     def places(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +128,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
         return tuple(weight * (np.log(all_words * (1 + ADDED)) - np.log(c + ADDED)) for c in (scaled, background))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per bucket and slice of documents; one of them has the documents themselves."""
-        task = TaskContext.get().partitionId()
-        first_row = task << 33
+        """For each slice of documents, one row per bucket that it has n-grams for, and one with the documents."""
+        part = TaskContext.get().partitionId() << 33
         for number, batch in enumerate(sliced(batches)):
             ngrams, doc, n, n_words = ngram_counts(texts_of(batch["text"]))
             is_good = batch["good"].to_numpy(zero_copy_only=False)
@@ -132,25 +141,22 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
                 [batch["id"].cast(id_arrow), pa.array(n_words, pa.int64()), pa.array(target, pa.float64()), pa.array(background, pa.float64())], ["id", "n_words", "target", "background"]
             )
             ngrams, doc, n = ngrams[~known], doc[~known], n[~known]
-            ends = np.searchsorted((ngrams >> _HALF) * np.uint64(buckets) >> _HALF, np.arange(buckets + 1).astype(np.uint64))
-            parts = [
-                pa.Array.from_buffers(pa.large_binary(), buckets, [None, pa.py_buffer(ends.astype(np.int64) * x.itemsize), pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
-                for x in (ngrams, doc.astype(np.uint32), n.astype(np.uint32), is_good[doc])
-            ]
-            holds = np.arange(buckets + 1) > (task + number) % buckets
-            listed = pa.ListArray.from_arrays(pa.array(holds * batch.num_rows, pa.int32()), documents)
+            bucket = ((ngrams >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
+            begins = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+            ends = np.concatenate([begins, [len(bucket)] * 2])
+            listed = pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(begins) + 1), batch.num_rows), pa.int32()), documents)
             yield pa.record_batch(
-                [pa.array(np.arange(buckets), pa.int32()), pa.array(np.full(buckets, first_row)), *parts, listed],
-                ["bucket", "first_row", "ngrams", "doc", "n", "good", "documents"],
+                [
+                    pa.array(np.append(bucket[begins], (part + number) % buckets)), pa.array(np.full(len(begins) + 1, part + number)),
+                    *(_packed(x, ends) for x in (ngrams, doc.astype(np.uint32), n.astype(np.uint32), is_good[doc])), listed,
+                ],
+                ["bucket", "slice", "ngrams", "doc", "n", "good", "documents"],
             )
-            first_row += batch.num_rows
 
     def settle(bucket: pa.Table) -> pa.Table:
-        """The documents, and what their n-grams' counts in other documents change."""
-        read = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-        ngrams, doc, n, is_good = (read(*x) for x in (("ngrams", np.uint64), ("doc", np.uint32), ("n", np.uint32), ("good", bool)))
-        first_row = bucket["first_row"].to_numpy()
-        row = np.repeat(first_row, [len(x) // 8 for x in bucket["ngrams"].to_pylist()]) + doc
+        """For each slice, what the counts in other documents change in its documents' losses."""
+        ngrams, doc, n, is_good = (_unpacked(bucket[c], kind) for c, kind in (("ngrams", np.uint64), ("doc", np.uint32), ("n", np.uint32), ("good", bool)))
+        row = np.repeat(np.arange(len(bucket)) << 32, [len(x) // 8 for x in bucket["ngrams"].to_pylist()]) + doc
         order = np.argsort(ngrams)
         ngrams, row, n, is_good = ngrams[order], row[order], n[order].astype(np.int64), is_good[order]
         begins = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
@@ -159,24 +165,26 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
         some = others[0] > 0
         ngrams, row, n, others = ngrams[some], row[some], n[some], [x[some] for x in others]
         none = np.zeros(len(n), np.int64)
-        which, rows = pd.factorize(row)
+        rows, which = np.unique(row, return_inverse=True)
         changes = [np.bincount(which, a - b, len(rows)) for a, b in zip(losses(ngrams, n, *others), losses(ngrams, n, none, none))]
-        names = ["row", "id", "n_words", "target", "background"]
-        changed = pa.table([pa.array(rows, pa.int64()), pa.nulls(len(rows), id_arrow), pa.nulls(len(rows), pa.int64()), *(pa.array(x, pa.float64()) for x in changes)], names)
-        listed = bucket["documents"].combine_chunks()
-        sizes = listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        documents = pa.table([pa.array(np.repeat(first_row, sizes) + number, pa.int64()), *listed.flatten().flatten()], names)
-        return pa.concat_tables([documents, changed])
+        ends = np.searchsorted(rows, np.arange(len(bucket) + 1) << 32)
+        packed = [_packed(x, ends) for x in ((rows & 0xFFFFFFFF).astype(np.uint32), *changes)]
+        settled = pa.table([bucket["slice"], *packed, bucket["documents"]], ["slice", "doc", "target", "background", "documents"])
+        return settled.filter(pa.array((np.diff(ends) > 0) | (pc.list_value_length(bucket["documents"]).to_numpy() > 0)))
+
+    def total(part: pa.Table) -> pa.Table:
+        """The documents of a slice with all changes added."""
+        documents = pa.Table.from_struct_array(pc.list_flatten(part["documents"]))
+        doc = _unpacked(part["doc"], np.uint32)
+        for at, c in ((2, "target"), (3, "background")):
+            documents = documents.set_column(at, c, pa.array(documents[c].to_numpy() + np.bincount(doc, _unpacked(part[c], np.float64), len(documents))))
+        return documents
 
     kind = id_type.simpleString()
-    dealt = map_batches(
-        source, deal,
-        "bucket int, first_row bigint, ngrams binary, doc binary, n binary, good binary, "
-        f"documents array<struct<id: {kind}, n_words: bigint, target: double, background: double>>",
-    )
-    settled = dealt.groupBy("bucket").applyInArrow(settle, f"row bigint, id {kind}, n_words bigint, target double, background double")
-    sums = settled.groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("n_words", "target", "background")))
+    listed = f"documents array<struct<id: {kind}, n_words: bigint, target: double, background: double>>"
+    dealt = map_batches(source, deal, f"bucket bigint, slice bigint, ngrams binary, doc binary, n binary, good binary, {listed}")
+    settled = dealt.groupBy("bucket").applyInArrow(settle, f"slice bigint, doc binary, target binary, background binary, {listed}")
+    sums = settled.groupBy("slice").applyInArrow(total, f"id {kind}, n_words bigint, target double, background double")
     loss = lambda c: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words"))
     return sums.select(
         F.col("id").alias(id_column), "n_words", loss("target").alias("target_loss"), loss("background").alias("background_loss"),
