@@ -81,28 +81,37 @@ def frequency_levels(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return shingles[order], level[order]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, level: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles, its class, and its prefix under every order."""
+def _prefixes(texts: Texts, orders: range, words: int, percent: int, common: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """Number of shingles and a hash of the whole set for each text, and its prefix under each of the orders."""
+    shingles, doc = shingle_sets(texts, words)
+    size = np.bincount(doc, minlength=len(texts))
+    first = np.cumsum(size) - size
+    content = np.zeros(len(texts), np.int64)
+    if len(doc):
+        content[size > 0] = mix(np.add.reduceat(mix(shingles), first[size > 0])).view(np.int64)
+    frequency = np.zeros(len(shingles), np.int16)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        frequency = np.where(common[at] == shingles, level[at], frequency)
+    length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+    kept = np.arange(len(doc)) - first[doc] < length[doc]
+    ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+    ordered = (shingles[np.lexsort((mix(shingles * _SALTS[k]), frequency, doc))] for k in orders)
+    return size, content, [pa.ListArray.from_arrays(ends, pa.array(s[kept].view(np.int64))) for s in ordered]
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], **how: object) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles, its class, and its prefix under the first order."""
     for batch in sliced(batches):
-        shingles, doc = shingle_sets(texts_of(batch["text"]), words)
-        size = np.bincount(doc, minlength=batch.num_rows)
-        first = np.cumsum(size) - size
-        content = np.zeros(batch.num_rows, np.int64)
-        content[size > 0] = mix(np.add.reduceat(mix(shingles), first[size > 0])).view(np.int64) if len(doc) else 0
-        frequency = np.zeros(len(shingles), np.int16)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-            frequency = np.where(common[at] == shingles, level[at], frequency)
-        length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
-        in_prefix = np.arange(len(doc)) - first[doc] < length[doc]
-        ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
-        prefixes = [
-            pa.ListArray.from_arrays(ends, pa.array(shingles[np.lexsort((mix(shingles * salt), frequency, doc))][in_prefix].view(np.int64))) for salt in _SALTS
-        ]
-        yield pa.record_batch(
-            [batch["id"], batch["digest"], pa.array(size), pa.array(content), *prefixes],
-            ["id", "digest", "n_shingles", "class", *(f"prefix_{k}" for k in range(ORDERS))],
-        )
+        size, content, prefix = _prefixes(texts_of(batch["text"]), range(1), **how)
+        yield pa.record_batch([batch["id"], batch["digest"], pa.array(size), pa.array(content), *prefix], ["id", "digest", "n_shingles", "class", "prefix"])
+
+
+def _other_orders(batches: Iterator[pa.RecordBatch], **how: object) -> Iterator[pa.RecordBatch]:
+    """Add each text's prefixes under the other orders."""
+    for batch in sliced(batches):
+        size, _, prefixes = _prefixes(texts_of(batch["text"]), range(1, ORDERS), **how)
+        yield pa.record_batch([batch["class"], batch["text"], pa.array(size), *prefixes], ["class", "text", "n_shingles", *(f"prefix_{k}" for k in range(1, ORDERS))])
 
 
 def _differences(centre: pa.Array, text: pa.Array, percent: int, words: int) -> pa.StructArray:
@@ -163,28 +172,29 @@ def near_copies(docs: DataFrame, percent: int = 85, words: int = SHINGLE, id_col
     plain = docs.select(F.col(id_column).alias("id"), F.hash(F.col(text)).alias("digest"), F.col(text).alias("text"))
     id_type = plain.schema["id"].dataType.simpleString()
     common, level = frequency_levels(plain, words)
-    prefixes = [f"prefix_{k}" for k in range(ORDERS)]
+    how = {"words": words, "percent": percent, "common": common, "level": level}
     rows = stored(
-        map_batches(
-            plain, partial(_signatures, words=words, percent=percent, common=common, level=level),
-            f"id {id_type}, digest int, n_shingles bigint, class bigint, " + ", ".join(f"{p} array<bigint>" for p in prefixes),
-        ),
-        "signatures",
+        map_batches(plain, partial(_signatures, **how), f"id {id_type}, digest int, n_shingles bigint, class bigint, prefix array<bigint>"), "signatures"
     )
-    classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct("id", "digest", "n_shingles", *prefixes)).alias("one"))
-    met = classes.select("class", F.explode("one.prefix_0").alias("key"))
+    classes = rows.where("n_shingles > 0").groupBy("class")
+    met = classes.agg(F.first("prefix").alias("prefix")).select("class", F.explode("prefix").alias("key"))
     sizes = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     groups = stored(met.join(sizes, "key"), "groups")
 
-    chosen = classes.join(groups.select("class").distinct(), "class").select("class", "one.*")
+    chosen = classes.agg(F.min(F.struct("id", "digest")).alias("one")).join(groups.select("class").distinct(), "class").select("class", "one.*")
     own = [plain["id"].eqNullSafe(chosen["id"]), plain["digest"] == chosen["digest"]]
-    texts = stored(plain.join(chosen, own).select("class", "n_shingles", *prefixes[1:], "text").dropDuplicates(["class"]), "texts")
+    others = [f"prefix_{k}" for k in range(1, ORDERS)]
+    texts = map_batches(
+        plain.join(chosen, own).select("class", "text").dropDuplicates(["class"]), partial(_other_orders, **how),
+        "class bigint, text string, n_shingles bigint, " + ", ".join(f"{p} array<bigint>" for p in others),
+    )
+    texts = stored(texts, "texts")
 
     def with_texts(pairs: DataFrame) -> DataFrame:
         """Add both texts to pairs (a, b), and whether they can link: they meet under the other orders, and their sizes fit."""
         a, b = (texts.select(*(F.col(c).alias(f"{c}_{side}" if c != "class" else side) for c in texts.columns)) for side in "ab")
         fit = F.lit(100) * F.least("n_shingles_a", "n_shingles_b") >= F.lit(percent) * F.greatest("n_shingles_a", "n_shingles_b")
-        for p in prefixes[1:]:
+        for p in others:
             fit &= F.arrays_overlap(f"{p}_a", f"{p}_b")
         return pairs.join(a, "a").join(b, "b").withColumn("can_link", fit)
 
@@ -197,8 +207,8 @@ def near_copies(docs: DataFrame, percent: int = 85, words: int = SHINGLE, id_col
 
     changes = compared.select(F.col("a").alias("centre"), "b", "linked", "narrow", F.posexplode("changes").alias("at", "change"))
     apart = changes.where("NOT linked").select("centre", "change", F.col("b").alias("a"), (F.col("at") < F.col("narrow")).alias("is_narrow"))
-    others = changes.where("at < narrow").select("centre", "change", "b", "linked")
-    pairs = apart.join(others, ["centre", "change"]).where("linked AND a != b OR is_narrow AND a < b")
+    near = changes.where("at < narrow").select("centre", "change", "b", "linked")
+    pairs = apart.join(near, ["centre", "change"]).where("linked AND a != b OR is_narrow AND a < b")
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     checked = stored(with_texts(pairs).where("can_link").select("a", "b", compare["linked"].alias("linked")), "checked")
     part_of = connected_components(compared.where("linked").select("a", "b").unionAll(checked.where("linked").select("a", "b")), "near_copies")
