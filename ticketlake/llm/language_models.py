@@ -28,6 +28,8 @@ from ticketlake.llm.words import LOWER, Texts, find_words, hash_ranges, map_batc
 
 #: Most n-grams whose counts are sent to all tasks. It decides what is shuffled, not the result.
 COMMON = 1 << 18
+#: Most ids of good documents that are sent to all tasks; if there are more, documents are shuffled to them.
+SENT_IDS = 1 << 23
 #: Words of text per bucket of the other n-grams.
 BUCKET_WORDS = 1 << 20
 #: Weight of the pairs' loss against the words' loss, and occurrences added to each count.
@@ -90,6 +92,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     id_type = docs.schema[id_column].dataType
     id_arrow = to_arrow_type(id_type)
     good = judged(labels, id_column).where("good").select(F.col("id").alias("good_id"))
+    if good.count() <= SENT_IDS:
+        good = F.broadcast(good)
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     source = source.join(good, F.col("id") == F.col("good_id"), "left").select("id", "text", F.col("good_id").isNotNull().alias("good"))
     common = common_ngrams(docs.select(F.col(text).alias("text")))
