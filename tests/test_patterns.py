@@ -1,8 +1,13 @@
 """Pattern jobs against direct reference SQL, plus exact property checks."""
 
+import datetime as dt
+import random
+from types import SimpleNamespace
+
 import pytest
 
 from ticketlake import catalog
+from ticketlake.plans import patterns
 from ticketlake.plans import patterns_sql as P
 from tests.conftest import assert_same_rows, rows_of_duckdb, rows_of_spark
 
@@ -20,6 +25,34 @@ def test_pattern_matches_reference_sql(spark, job, sql, which, sf001, odd_dir):
     assert_same_rows(rows_of_spark(job(spark, raw_dir)), rows_of_duckdb(raw_dir, sql))
 
 
+@pytest.mark.parametrize("common", [0, 3, 1000])
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_near_duplicates_are_those_of_all_pairs(spark, monkeypatch, threshold, common):
+    # Tickets made up for this test: few words, so that many sets are similar.
+    pick = random.Random(5)
+    words = lambda: " ".join(pick.choices("abcdefghij", k=pick.randint(0, 12)))
+    start = dt.datetime(2026, 1, 1)
+    rows = [(f"T{i}", pick.choice(["U1", "U2", "gone", None]), words(), start + dt.timedelta(hours=pick.randint(0, 200))) for i in range(250)]
+    tables = SimpleNamespace(
+        kept_lines=spark.createDataFrame(rows, "ticket_id string, raw_reporter string, short_description string, opened_at timestamp_ntz"),
+        users=spark.createDataFrame([("U1",), ("U2",)], "user_id string"),
+        hot_references=(spark.createDataFrame([("U1",)], "_hot_value string"), None),
+    )
+    monkeypatch.setattr(patterns, "COMMON_WORDS", common)
+    found = patterns.near_duplicate_tickets(tables, threshold)
+    expected = set()
+    for a, who, x, opened in rows:
+        for b, other, y, later in rows:
+            x_words, y_words = set(x.split()), set(y.split())
+            if a < b and who == other and who in ("U1", "U2") and x_words and y_words and abs(opened - later) <= dt.timedelta(hours=24):
+                if len(x_words & y_words) / len(x_words | y_words) >= threshold:
+                    expected.add((a, b))
+    pairs = [(r.ticket_a, r.ticket_b) for r in found.collect()]
+    assert len(pairs) == len(expected) and set(pairs) == expected
+    # words are put in order within each row, not by sorting the words of all tickets together
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecast_covers_every_category_and_horizon_day(spark, sf001):
     f = catalog.ticket_volume_forecast(spark, sf001)
     cats = catalog.category_dimension(spark, sf001).count()

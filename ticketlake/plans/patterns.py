@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import day_of, micros_between, text
-from ticketlake.operators.lookup import frequent_values, lookup
+from ticketlake.operators.lookup import frequent_values, keep_known, lookup
+from ticketlake.plans import storage
 from ticketlake.plans.tables import CleanTables
 
 _EPOCH = "1970-01-01 00:00:00"
+#: Words that count as common when near duplicates are looked for. It decides how much is compared, not the result.
+COMMON_WORDS = 1000
 
 
 def _seconds(ts: Column) -> Column:
@@ -112,79 +115,61 @@ def near_duplicate_tickets(
     """Pairs of tickets by the same known reporter, opened within `window_hours`,
     whose description word sets have Jaccard similarity >= threshold.
 
-    Exact prefix filtering: words are ranked rarest first; two sets can reach
-    the threshold only if they share one of the first |s| - ceil(t*|s|) + 1
-    words of each. Tickets meet only on (reporter, prefix word, day bucket),
-    each ticket also visiting the neighbouring buckets, and every candidate is
-    verified with its exact similarity.
+    Exact prefix filtering: each ticket's words are ordered, common ones last. If two
+    sets reach the threshold, one of the first |s| - ceil(2t/(1+t)*|s|) + 1 words of the
+    smaller one is among the first |s| - ceil(t*|s|) + 1 words of the larger one. Tickets
+    meet only on (reporter, such a word, span of days), and every candidate is verified
+    with its exact similarity. What is shuffled are ids and single words; the word sets
+    are only joined to the candidates.
     """
     window = window_hours * 3600
-    base = (
-        t.tickets_resolved.filter(F.col("reporter_user_id").isNotNull())
+    span = max(4 * window, 1)
+    known = keep_known(
+        t.kept_lines, "raw_reporter", t.users, "user_id", ["ticket_id"],
+        out="reporter_user_id", hot_values=t.hot_references[0],
+    )
+    base = storage.stored(
+        known.filter(F.col("reporter_user_id").isNotNull())
         .select(
             "ticket_id",
             "reporter_user_id",
             _seconds(F.col("opened_at")).alias("_ts"),
             description_words(F.col("short_description")).alias("_words"),
         )
-        .filter(F.size("_words") > 0)
-    )
-    freq = (
-        base.select(F.explode("_words").alias("_word"))
-        .groupBy("_word")
-        .agg(F.count(F.lit(1)).alias("_df"))
+        .filter(F.size("_words") > 0),
+        "near_duplicate_tickets",
     )
-    exploded = base.select(
-        "ticket_id", "reporter_user_id", "_ts", "_words", F.explode("_words").alias("_word")
+    counts = base.select(F.explode("_words").alias("_word")).groupBy("_word").count()
+    common = [r["_word"] for r in counts.orderBy(F.desc("count"), "_word").limit(COMMON_WORDS).collect()]
+    is_common = lambda w: w.isin(common)
+    ordered = F.concat(
+        F.sort_array(F.filter("_words", lambda w: ~is_common(w))), F.sort_array(F.filter("_words", is_common))
     )
-    # common words (a large share of all occurrences) are looked up through a
-    # broadcast of the hot set, so no task receives every ticket using them
-    exploded = lookup(
-        exploded,
-        "_word",
-        freq,
-        "_word",
-        ["ticket_id", "_word"],
-        out="_known_word",
-        take=["_df"],
-        hot_values=frequent_values(exploded, "_word"),
-    ).drop("_known_word")
-    rank = Window.partitionBy("ticket_id").orderBy("_df", "_word")
     n = F.size("_words")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixes = (
-        exploded.withColumn("_pos", F.row_number().over(rank))
-        .filter(F.col("_pos") <= prefix_len)
-        .select(
-            "ticket_id",
-            "reporter_user_id",
-            "_ts",
-            "_word",
-            F.floor(F.col("_ts") / window).alias("_bucket"),
+    least = lambda share: F.ceil(F.lit(share) * n - 1e-9).cast("int")
+
+    def prefixes(share: float) -> DataFrame:
+        return base.select(
+            "ticket_id", "reporter_user_id", "_ts", n.alias("_n"), F.explode(F.slice(ordered, 1, n - least(share) + 1)).alias("_word")
         )
-    )
-    left = prefixes.alias("a")
-    right = prefixes.select(
-        "ticket_id",
-        "reporter_user_id",
-        "_ts",
-        "_word",
-        F.explode(
-            F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)
-        ).alias("_bucket"),
-    ).alias("b")
+
+    bucket = lambda ts: F.floor(ts / span)
+    ts = F.col("_ts")
+    larger = prefixes(threshold).withColumn("_bucket", bucket(ts)).alias("a")
+    near = F.array_distinct(F.array(bucket(ts - window), bucket(ts + window)))
+    smaller = prefixes(2 * threshold / (1 + threshold)).withColumn("_bucket", F.explode(near)).alias("b")
     candidates = (
-        left.join(
-            right,
+        larger.join(
+            smaller,
             (F.col("a.reporter_user_id") == F.col("b.reporter_user_id"))
             & (F.col("a._word") == F.col("b._word"))
             & (F.col("a._bucket") == F.col("b._bucket"))
-            & (F.col("a.ticket_id") < F.col("b.ticket_id"))
+            & (F.struct("b._n", "b.ticket_id") < F.struct("a._n", "a.ticket_id"))
             & (F.abs(F.col("a._ts") - F.col("b._ts")) <= window),
         )
         .select(
-            F.col("a.ticket_id").alias("ticket_a"),
-            F.col("b.ticket_id").alias("ticket_b"),
+            F.least("a.ticket_id", "b.ticket_id").alias("ticket_a"),
+            F.greatest("a.ticket_id", "b.ticket_id").alias("ticket_b"),
             F.col("a.reporter_user_id").alias("reporter_user_id"),
         )
         .distinct()
