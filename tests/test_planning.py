@@ -80,6 +80,8 @@ def test_suggestions_with_ties(spark):
     both = [(1, "K2", "about K2", 2), (2, "K3", "about K3", 2), (3, "K1", "about K1", 2), (4, "K4", "about K4", 1)]
     one = [(1, "K4", "about K4", 1), (2, "K2", "about K2", 1), (3, "K3", "about K3", 1), (4, "K1", "about K1", 1)]
     assert sorted(map(tuple, found.collect())) == [("T1", *r) for r in both] + [("T2", *r) for r in both] + [("T5", *r) for r in one]
+    # no task sorts all articles that share a word with a set of keywords
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_ranks_and_running_totals_over_several_ranges(spark):

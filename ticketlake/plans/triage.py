@@ -8,35 +8,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import day_of
-from ticketlake.operators.keywords import KeywordDictionary, classify_category, extract_keywords
+from ticketlake.operators.keywords import KeywordDictionary, classify_category, extract_keywords, keyword_bits
 from ticketlake.operators.lookup import lookup
 from ticketlake.plans import storage
 from ticketlake.plans.tables import CleanTables
 
 # ---------------------------------------------------------------- articles
 
+#: About how many articles are compared with a set of keywords at a time.
+ARTICLES_IN_LIST = 256
+
 
 def ticket_article_suggestions(tickets: DataFrame, articles: DataFrame, kb_keywords: DataFrame, k: int = 3) -> DataFrame:
     """The k articles that share most keywords with each ticket; of these the most specific ones first.
 
-    Tickets with the same keywords get the same articles, and articles with the same keywords
-    are equally good, so only distinct sets of keywords meet: of each set of articles k are
-    kept, and the result is looked up by the tickets' sets.
+    Tickets with the same keywords get the same articles, and of articles with the same known
+    keywords only the k best can be among them. So distinct sets of keywords, held as bits, meet
+    lists of articles, and only the k best of each list are kept.
     """
-    words = kb_keywords.where("keyword IS NOT NULL").groupBy("kb_id").agg(F.sort_array(F.collect_set("keyword")).alias("words"))
-    first_k = F.row_number().over(Window.partitionBy("words").orderBy("kb_id")) <= k
-    indexed = articles.select("kb_id", "title").join(words, "kb_id").withColumn("kept", first_k).where("kept")
-    article_sets = indexed.groupBy("words").agg(F.collect_list(F.struct("kb_id", "title")).alias("articles"))
-
-    wanted = tickets.where(F.size("keywords") > 0).select("ticket_id", F.array_join("keywords", "\n").alias("wants"))
-    by_word = wanted.select("wants").distinct().select("wants", F.explode(F.split("wants", "\n")).alias("word"))
-    postings = article_sets.select("words", F.explode("words").alias("word"))
-    shared = by_word.join(postings, "word").groupBy("wants", "words").agg(F.count(F.lit(1)).alias("shared"))
-    candidates = shared.join(article_sets, "words").select("wants", "shared", F.size("words").alias("n_words"), F.inline("articles"))
-    best = Window.partitionBy("wants").orderBy(F.desc("shared"), "n_words", "kb_id")
-    chosen = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    lists = chosen.groupBy("wants").agg(F.sort_array(F.collect_list(F.struct("rank", "kb_id", "title", F.col("shared").alias("shared_keywords")))).alias("found"))
-    return lookup(wanted, "wants", lists, "wants", ["ticket_id"], take=["found"]).select("ticket_id", F.inline("found"))
+    spark = tickets.sparkSession
+    wanted = storage.stored(tickets.where(F.size("keywords") > 0).select("ticket_id", F.array_join("keywords", "\n").alias("wants")), "article_suggestions")
+    sets = wanted.select("wants").distinct().withColumn("keywords", F.split("wants", "\n"))
+    known = sorted(r["word"] for r in sets.select(F.explode("keywords").alias("word")).distinct().collect())  # as many as the dictionary has
+
+    words = kb_keywords.where("keyword IS NOT NULL").groupBy("kb_id").agg(F.collect_set("keyword").alias("words"))
+    indexed = articles.select("kb_id", "title").join(words, "kb_id").select("kb_id", "title", F.size("words").alias("n_words"), F.array(*keyword_bits(known, F.col("words"))).alias("bits"))
+    best = F.row_number().over(Window.partitionBy("bits").orderBy("n_words", "kb_id"))
+    indexed = storage.stored(indexed.where(F.exists("bits", lambda b: b != 0)).withColumn("place", best).where(F.col("place") <= k), "article_suggestions")
+    of_list = F.pmod(F.xxhash64("kb_id"), F.lit(1 + indexed.count() // ARTICLES_IN_LIST))
+    lists = indexed.groupBy(of_list.alias("list")).agg(F.collect_list(F.struct("bits", "n_words", "kb_id", "title")).alias("articles"))
+
+    def scored(article: Column) -> Column:
+        common = F.zip_with(article["bits"], F.col("wanted_bits"), lambda a, b: F.bit_count(a.bitwiseAND(b)))
+        return F.struct(F.aggregate(common, F.lit(0), lambda total, n: total - n).alias("less"), article["n_words"].alias("n_words"), article["kb_id"].alias("kb_id"), article["title"].alias("title"))
+
+    first_k = lambda found: F.slice(F.sort_array(found), 1, k)
+    met = (
+        sets.select("wants", F.array(*keyword_bits(known, F.col("keywords"))).alias("wanted_bits"))
+        .repartition(spark.sparkContext.defaultParallelism)
+        .crossJoin(F.broadcast(lists))
+        .select("wants", first_k(F.filter(F.transform("articles", scored), lambda a: a["less"] < 0)).alias("found"))
+    )
+    chosen = met.groupBy("wants").agg(first_k(F.flatten(F.collect_list("found"))).alias("found"))
+    return lookup(wanted, "wants", chosen, "wants", ["ticket_id"], take=["found"]).select("ticket_id", F.posexplode("found").alias("place", "article")).select(
+        "ticket_id", (F.col("place") + 1).alias("rank"), "article.kb_id", "article.title", (-F.col("article.less")).cast("long").alias("shared_keywords")
+    )
 
 
 # ---------------------------------------------------------------- breaches
