@@ -8,11 +8,15 @@ calendar span), never per ticket.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import day_of, micros_between, month_label, round_half_up_2, week_label
+from ticketlake.operators.keywords import keyword_bits
+from ticketlake.plans import storage
 from ticketlake.plans.reports import reporter_departments, ticket_count_per_tag
 from ticketlake.plans.tables import CleanTables
 
@@ -174,6 +178,11 @@ def weekly_keyword_counts(t: CleanTables) -> DataFrame:
     return weekly_keyword_hits(t).select("keyword", "year_week", "hits")
 
 
+def _tickets_per_keyword_set(t: CleanTables) -> DataFrame:
+    """Stored, so that filters and joins on the sets do not search the tickets' texts again."""
+    return storage.stored(t.kept_lines.groupBy("keywords").agg(F.count(F.lit(1)).alias("_tickets")), "keyword_sets")
+
+
 def keyword_cooccurrence(t: CleanTables) -> DataFrame:
     """Tickets sharing each pair of keywords, with the pair's Jaccard index.
 
@@ -303,25 +312,26 @@ def asset_ticket_history(t: CleanTables) -> DataFrame:
 def kb_article_reach(t: CleanTables) -> DataFrame:
     """Tickets each article could have served through a shared keyword.
 
-    Tickets are first collapsed to their distinct keyword sets (bounded by the
-    dictionary, not by ticket volume); sets are matched to articles through
-    their keywords and the set sizes summed per article.
+    Tickets and articles are first collapsed to their distinct sets of dictionary
+    keywords, held as bits. Each set of articles sums the tickets of all sets that
+    have a bit in common with it, without storing which ones they are.
     """
-    sets = (
-        t.kept_lines.filter(F.size("keywords") > 0)
-        .groupBy("keywords")
-        .agg(F.count(F.lit(1)).alias("_tickets"))
-    )
-    set_keywords = sets.select(
-        F.col("keywords").alias("_set"), "_tickets", F.explode("keywords").alias("keyword")
-    )
-    reach = (
-        set_keywords.join(t.kb_keywords, "keyword", "inner")
-        .select("kb_id", "_set", "_tickets")
-        .distinct()
-        .groupBy(F.col("kb_id").alias("_reached"))
+    def sets(keywords: Column, side: str) -> dict[str, Column]:
+        return {f"{side}{i}": bits for i, bits in enumerate(keyword_bits(t.dictionary.keywords, keywords))}
+
+    tickets = _tickets_per_keyword_set(t).withColumns(sets(F.col("keywords"), "_t")).drop("keywords")
+    articles = t.kb_keywords.groupBy("kb_id").agg(F.collect_list("keyword").alias("_keywords"))
+    articles = articles.withColumns(sets(F.col("_keywords"), "_a")).drop("_keywords")
+    of_article = [c for c in articles.columns if c != "kb_id"]
+    shares = reduce(or_, (F.col(a).bitwiseAND(F.col(a.replace("_a", "_t"))) != 0 for a in of_article))
+    tasks = t.raw.tickets.sparkSession.sparkContext.defaultParallelism
+    reached = (
+        tickets.repartition(tasks)
+        .join(F.broadcast(articles.select(of_article).distinct()), shares)
+        .groupBy(of_article)
         .agg(F.sum("_tickets").alias("_reach"))
     )
+    reach = articles.join(reached, of_article).select(F.col("kb_id").alias("_reached"), "_reach")
     tags = t.kb_keywords.groupBy(F.col("kb_id").alias("_tagged")).agg(F.count(F.lit(1)).alias("_tags"))
     ids = t.raw.kb_articles.select("kb_id").distinct()
     return (
