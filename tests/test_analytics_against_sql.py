@@ -67,3 +67,9 @@ def test_article_reach_with_many_keywords(spark):
     assert {tuple(r) for r in found.collect()} == expected and found.count() == len(articles)
     # sets of keywords are compared whole: no row is made for each keyword that a ticket and an article share
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [catalog.keyword_cooccurrence])
+def test_texts_are_searched_for_keywords_once(spark, job, sf001):
+    # what follows reads the stored keywords, not the exported lines
+    assert not [f for f in job(spark, sf001).inputFiles() if "tickets_raw" in f]

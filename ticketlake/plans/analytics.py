@@ -186,10 +186,11 @@ def _tickets_per_keyword_set(t: CleanTables) -> DataFrame:
 def keyword_cooccurrence(t: CleanTables) -> DataFrame:
     """Tickets sharing each pair of keywords, with the pair's Jaccard index.
 
-    Pairs are formed inside each ticket's keyword array (at most the dictionary
-    size squared, independent of data volume) and counted with a map-side
-    combine; no join over tickets is needed.
+    Tickets are first counted by their sets of keywords, so each text is searched once.
+    Pairs are formed inside each set (at most the dictionary size squared, independent
+    of data volume); no join over tickets is needed.
     """
+    sets = _tickets_per_keyword_set(t)
     kws = F.col("keywords")
     pairs = F.flatten(
         F.transform(
@@ -201,12 +202,11 @@ def keyword_cooccurrence(t: CleanTables) -> DataFrame:
         )
     )
     per_pair = (
-        t.kept_lines.filter(F.size(kws) >= 2)
-        .select(F.explode(pairs).alias("p"))
+        sets.select(F.explode(pairs).alias("p"), "_tickets")
         .groupBy(F.col("p.a").alias("keyword_a"), F.col("p.b").alias("keyword_b"))
-        .agg(F.count(F.lit(1)).alias("ticket_count"))
+        .agg(F.sum("_tickets").alias("ticket_count"))
     )
-    per_kw = t.ticket_keywords.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    per_kw = sets.select(F.explode(kws).alias("keyword"), "_tickets").groupBy("keyword").agg(F.sum("_tickets").alias("n"))
     na = per_kw.select(F.col("keyword").alias("keyword_a"), F.col("n").alias("_na"))
     nb = per_kw.select(F.col("keyword").alias("keyword_b"), F.col("n").alias("_nb"))
     return (
