@@ -472,15 +472,18 @@ def kb_coverage_monthly(t: CleanTables) -> DataFrame:
     covered_set = covered.agg(F.collect_set("keyword").alias("k")).select(
         F.coalesce(F.col("k"), F.array().cast("array<string>")).alias("k")
     ).scalar()
-    tagged = t.kept_lines.filter(F.size("keywords") > 0).select(
-        month_label("opened_at").alias("month"),
-        (F.size(F.array_except("keywords", covered_set)) == 0).alias("_covered"),
+    # counted by set of keywords before any test of them, so that each text is searched once
+    sets = storage.stored(
+        t.kept_lines.groupBy(month_label("opened_at").alias("month"), "keywords").agg(F.count(F.lit(1)).alias("_tickets")),
+        "keyword_sets",
     )
+    is_covered = F.size(F.array_except("keywords", covered_set)) == 0
     return (
-        tagged.groupBy("month")
+        sets.filter(F.size("keywords") > 0)
+        .groupBy("month")
         .agg(
-            F.count(F.lit(1)).alias("tagged_tickets"),
-            F.count_if("_covered").alias("covered_tickets"),
+            F.sum("_tickets").alias("tagged_tickets"),
+            F.sum(F.when(is_covered, F.col("_tickets")).otherwise(0)).alias("covered_tickets"),
         )
         .withColumn("covered_share", F.col("covered_tickets") / F.col("tagged_tickets"))
     )
