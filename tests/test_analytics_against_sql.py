@@ -69,7 +69,7 @@ def test_article_reach_with_many_keywords(spark):
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [catalog.keyword_cooccurrence, catalog.kb_coverage_monthly])
+@pytest.mark.parametrize("job", [catalog.keyword_cooccurrence, catalog.kb_coverage_monthly, catalog.incident_bursts])
 def test_texts_are_searched_for_keywords_once(spark, job, sf001):
     # what follows reads the stored keywords, not the exported lines
     assert not [f for f in job(spark, sf001).inputFiles() if "tickets_raw" in f]

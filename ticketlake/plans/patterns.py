@@ -45,9 +45,12 @@ def incident_bursts(
     nearest earlier non-empty bucket, and tickets before a bucket's first burst
     start inherit the latest start of earlier buckets; both come from windows
     over per-bucket summaries (one row per keyword and hour), never over tickets.
+    The tickets' keywords are stored first: several steps read them, and finding
+    them is most of the work.
     """
     gap = gap_minutes * 60
-    ev = t.kept_lines.select(
+    tagged = storage.stored(t.kept_lines.select("ticket_id", "opened_at", "raw_reporter", "keywords"), "incident_bursts")
+    ev = tagged.select(
         "ticket_id",
         "opened_at",
         "raw_reporter",
