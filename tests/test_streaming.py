@@ -11,6 +11,7 @@ from ticketlake.config import Policy
 from ticketlake.plans.tables import CleanTables
 from ticketlake.sources.exports import RawExports
 from ticketlake.streaming import ingest as stream
+from ticketlake.streaming import upsert
 from ticketlake.streaming.upsert import TicketStore
 
 POLICY = Policy(as_of=dt.date(2026, 6, 1))
@@ -134,3 +135,12 @@ def test_only_a_missing_folder_counts_as_no_data(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")  # deliberately corrupted
     with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER"):
         storage.read_if_written(lambda: spark.read.parquet(str(tmp_path / "broken")))
+
+
+def test_texts_are_shuffled_once_per_merged_batch(spark, capsys):
+    """Lines dealt out by bucket stay where they are while the newest of each ticket is found."""
+    lines = spark.range(20).selectExpr("string(id % 5) AS ticket_id", "id AS src_line", "timestamp_ntz'2026-05-01' AS updated_at", "int(id % 5) AS bucket")
+    newest = upsert._newest(lines.repartition("bucket"))
+    newest.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(r["src_line"] for r in newest.collect()) == [15, 16, 17, 18, 19]
