@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.config import Policy
+from ticketlake.operators import lookup
 from ticketlake.plans.tables import CleanTables
 from ticketlake.sources.exports import RawExports
 from ticketlake.streaming import ingest as stream
@@ -144,3 +145,16 @@ def test_texts_are_shuffled_once_per_merged_batch(spark, capsys):
     newest.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert sorted(r["src_line"] for r in newest.collect()) == [15, 16, 17, 18, 19]
+
+
+def test_frequent_references_are_counted_without_parsing_tickets(spark, setup, tmp_path, monkeypatch):
+    """They come from the stored lines; a lookup that counts them itself parses every ticket again."""
+    raw, t, users, assets = setup
+
+    def counted_again(*args, **kwargs):
+        raise AssertionError("references were counted on parsed tickets")
+
+    monkeypatch.setattr(lookup, "frequent_values", counted_again)
+    ingest = stream.TicketIngest(str(tmp_path), users, assets, t.dictionary, POLICY)
+    ingest(raw.tickets, 0)
+    assert stream.ingested_tickets(spark, str(tmp_path)).where("reporter_user_id IS NOT NULL").count() > 0
